@@ -19,25 +19,29 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder configured for the cluster, if any."""
-    value = spark.conf.get(CHECKPOINT_KEY, None)
-    if value:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(value)
-        return value
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder: ``spark.checkpoint.dir`` when the cluster
+    names one, otherwise a folder under the session's warehouse folder."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    value = spark.conf.get(CHECKPOINT_KEY, None) or _join(output_root(spark), "checkpoints")
+    spark.sparkContext.setCheckpointDir(value)
     return spark.sparkContext.getCheckpointDir()
 
 
+def _join(root: str, name: str) -> str:
+    return root.rstrip("/") + "/" + name
+
+
 def cut_lineage(df, eager: bool = True):
-    """Checkpoint ``df`` into the cluster's checkpoint folder.
+    """Checkpoint ``df`` into the shared checkpoint folder.
 
-    Iterative jobs call this every few rounds so that a lost executor
-    recomputes from the last checkpoint rather than from the first round.
-    Without a configured folder the plan is returned unchanged.
+    Iterative jobs call this each round: the plan stays one round deep, and a
+    lost executor recomputes from the last checkpoint rather than from the
+    first round.
     """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
 
 
