@@ -34,15 +34,21 @@ def _join(root: str, name: str) -> str:
     return root.rstrip("/") + "/" + name
 
 
-def cut_lineage(df, eager: bool = True):
-    """Checkpoint ``df`` into the shared checkpoint folder.
-
-    Iterative jobs call this each round: the plan stays one round deep, and a
-    lost executor recomputes from the last checkpoint rather than from the
-    first round.
+def cut_lineage(df):
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and
+    read it back.
+
+    Iterative jobs call this each round: the plan stays one round deep, a
+    lost executor recomputes from the last written round rather than from
+    the first, and the optimizer sizes the next round from the written files
+    instead of compounding estimates across rounds.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=eager)
+    import uuid
+
+    spark = df.sparkSession
+    path = _join(checkpoint_dir(spark), f"cityflow-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def output_root(spark: SparkSession) -> str:
