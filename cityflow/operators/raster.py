@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cityflow.session import cut_lineage
+from cityflow.session import cut_lineage, ship_package
 
 KEY = ["image_id", "r", "c"]
 
@@ -462,6 +462,7 @@ def grey_level_quantize(cells: DataFrame, k: int = 4) -> DataFrame:
     so every centre is the mean of its cells and every cell sits at a
     nearest centre.
     """
+    ship_package(cells.sparkSession)
     return cells.groupBy("image_id").applyInPandas(
         _kmeans_1d(k), "image_id long, r int, c int, centre double")
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityflow.session import cut_lineage
+from cityflow.session import cut_lineage, ship_package
 
 
 class TwoStateModel:
@@ -156,6 +156,7 @@ def _decode_chunk(model: TwoStateModel):
 
 def _run_chunked(seq: DataFrame, model: TwoStateModel, maxplus: bool) -> DataFrame:
     """``seq`` has (entity, chunk, t, ts, obs) with t numbered 1.. per entity."""
+    ship_package(seq.sparkSession)
     seq = cut_lineage(seq)
     summ = seq.groupBy("entity", "chunk").applyInPandas(
         _summaries(model, maxplus), "entity string, chunk long, first_t long, n long, m binary, s double")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from cityflow.session import cut_lineage
+from cityflow.session import cut_lineage, ship_package
 
 HREF_PATTERN = r'href="([^"]*)"'
 HEAD_PATTERN = r"(?s)<head>.*?</head>"
@@ -42,6 +42,7 @@ def resolve_url(base: pd.Series, ref: pd.Series) -> pd.Series:
 
 def page_targets(pages: DataFrame) -> DataFrame:
     """Distinct (page_id, url, target) for every href of a page."""
+    ship_package(pages.sparkSession)
     refs = pages.select("page_id", "url", F.explode(
         F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(HREF_PATTERN), 1)).alias("ref"))
     refs = refs.distinct()

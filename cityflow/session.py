@@ -71,3 +71,30 @@ def output_path(spark: SparkSession, job: str, source_dir: str) -> str:
 
     digest = hashlib.md5(source_dir.encode()).hexdigest()[:12]
     return os.path.join(output_root(spark), "cityflow", f"{job}-{digest}")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors before a Python-side task
+    (pandas UDF, grouped map) runs: zip its modules once per application and
+    hand the archive to ``SparkContext.addPyFile``, which distributes it."""
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_root = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="cityflow-pyfiles-"), "cityflow.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for folder, _, files in os.walk(package_root):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    rel = os.path.relpath(full, os.path.dirname(package_root))
+                    z.write(full, rel)
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
