@@ -45,13 +45,19 @@ def test_late_rows_are_dropped(spark, scratch):
                 "10:00:00", datetime.datetime(2024, 1, day, 12))
 
     src = os.path.join(scratch, "in")
-    spark.createDataFrame([row(10), row(11)], cols).write.parquet(os.path.join(src, "a"))
-    spark.createDataFrame([row(1), row(12)], cols).write.parquet(os.path.join(src, "b"))
     schema = spark.createDataFrame([], cols).schema
-    stream = arrivals.read_stream(spark, os.path.join(src, "*"), schema, max_files=1)
-    q = arrivals.window_counts_dropping_late(stream, delay="0 seconds")
     sink, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    arrivals.run_append_csv(q, sink, ckpt).awaitTermination()
+
+    def run():
+        stream = arrivals.read_stream(spark, os.path.join(src, "*"), schema)
+        q = arrivals.window_counts_dropping_late(stream, delay="0 seconds")
+        arrivals.run_append_csv(q, sink, ckpt).awaitTermination()
+        return q
+
+    spark.createDataFrame([row(10), row(11)], cols).coalesce(1).write.parquet(os.path.join(src, "a"))
+    run()
+    spark.createDataFrame([row(1), row(12)], cols).coalesce(1).write.parquet(os.path.join(src, "b"))
+    q = run()
     got = {r["window_start"].day: r["n"]
            for r in arrivals.read_csv_sink(spark, sink, q.schema).collect()}
     assert 1 not in got
