@@ -68,3 +68,13 @@ def test_small_grid(split):
     train, _, _ = split
     g = model_jobs.grid_search(train, k=2, grid=[(0.1, 5, 2), (0.1, 10, 2)], workers=2).collect()
     assert sum(r["best"] for r in g) == 1
+
+
+def test_small_league(split):
+    from cityflow.plans import model_jobs as mj
+    train, _, _ = split
+    folded = mj._folded(train, 2).cache()
+    fitters = {"ridge_classifier": lr.LEAGUE["ridge_classifier"], "multinomial_nb": lr.LEAGUE["multinomial_nb"]}
+    rows = lr.cross_validate(folded, fitters, 2)
+    assert [r[0] for r in rows] == list(fitters)
+    assert all(0 <= r[2] <= 1 for r in rows)
