@@ -73,7 +73,7 @@ def output_path(spark: SparkSession, job: str, source_dir: str) -> str:
     return os.path.join(output_root(spark), "cityflow", f"{job}-{digest}")
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -85,7 +85,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     package_root = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="cityflow-pyfiles-"), "cityflow.zip")
@@ -97,4 +97,4 @@ def ship_package(spark: SparkSession) -> None:
                     rel = os.path.relpath(full, os.path.dirname(package_root))
                     z.write(full, rel)
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
