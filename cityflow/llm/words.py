@@ -17,6 +17,9 @@ import pyarrow.compute as pc
 
 BATCH_BYTES = 8 << 20
 
+#: The same words as a regular expression for Spark.
+WORD = r"[^\x20\x09-\x0D]+"
+
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
