@@ -19,12 +19,13 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityflow.llm.components import connected_components
 from cityflow.llm.words import mix, shingle_sets, slices, split_words
 from cityflow.session import cut_lineage, ship_package
+from cityflow.sources.tables import table
 
 BANDS = 24
 PERMUTATIONS_PER_BAND = 3
@@ -226,10 +227,17 @@ def _remaining_links(members: DataFrame, labels: DataFrame, texts: DataFrame, k:
         _block_links(k, percent), "a binary, b binary")
 
 
-def document_groups(spark, folder: str) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """One document of each group, with all its columns: the one whose id
+    names the group.  Of rows that share id and text one stays."""
+    kept = cut_lineage(near_duplicates(docs, id_column, text_column, **options).where("kept").select(
+        F.col("doc").alias("kept_doc"), F.col("digest").alias("kept_digest")).distinct())
+    same = (F.xxhash64(text_column) == F.col("kept_digest")) & F.col(id_column).eqNullSafe(F.col("kept_doc"))
+    return docs.join(kept, same, "left_semi").dropDuplicates([id_column, text_column])
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table: three-word shingles,
     similarity 0.85."""
-    from cityflow.sources.tables import table
-
     return near_duplicates(table(spark, folder, "documents")).select(
         F.col("doc").alias("doc_id"), "n_shingles", "component_id", "kept")
