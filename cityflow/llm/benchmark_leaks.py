@@ -49,8 +49,8 @@ class Index(NamedTuple):
     block_gain: np.ndarray
     common_gain: np.ndarray
     item: np.ndarray
-    questions: list[np.ndarray]
-    answers: list[np.ndarray]
+    questions: list[tuple[int, np.ndarray]]
+    answers: list[tuple[int, np.ndarray]]
 
 
 def alphanumeric_words(column: pa.Array) -> Words:
@@ -65,8 +65,16 @@ def split_question(text: str) -> tuple[str, str]:
     return (body[:cut], body[cut:]) if cut > 0 else (body, body)
 
 
-def _shingles(hashes: np.ndarray, k: int) -> np.ndarray:
-    return np.unique(sequence_hashes(hashes, min(k, len(hashes)))) if len(hashes) else hashes
+def _shingles(text: str, k: int) -> tuple[int, np.ndarray]:
+    """The text's shingles and their words: k, or all of a shorter text."""
+    hashes = word_hashes(alphanumeric_words(pa.array([text])))
+    k = min(k, len(hashes))
+    return k, np.unique(sequence_hashes(hashes, k)) if k else hashes
+
+
+def _overlap(shingles: tuple[int, np.ndarray], hashes: np.ndarray) -> float:
+    k, wanted = shingles
+    return float(np.isin(wanted, sequence_hashes(hashes, k)).mean()) if k else 1.0
 
 
 def build_index(texts: list[str], shingle_words: int, least_words: int, least_score: float) -> Index:
@@ -99,10 +107,9 @@ def build_index(texts: list[str], shingle_words: int, least_words: int, least_sc
     block_gain = np.zeros(len(pair))
     np.maximum.at(block_gain, at, gain[rare])
     pieces = [split_question(t) for t in texts]
-    shingles = lambda t: _shingles(word_hashes(alphanumeric_words(pa.array([t]))), shingle_words)
     return Index(terms, np.searchsorted(term, np.arange(len(terms) + 1)), owner, gain,
                  np.searchsorted(pair // max(1, blocks), np.arange(len(terms) + 1)), pair % max(1, blocks), block_gain, common_gain,
-                 np.array([i for i, _ in parts], dtype=np.int64), [shingles(q) for q, _ in pieces], [shingles(a) for _, a in pieces])
+                 np.array([i for i, _ in parts], dtype=np.int64), [_shingles(q, shingle_words) for q, _ in pieces], [_shingles(a, shingle_words) for _, a in pieces])
 
 
 def _spread(bounds: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,7 +155,7 @@ def search(index: Index, hashes: np.ndarray, first: np.ndarray, least: float) ->
     return pair // len(index.questions), pair % len(index.questions), best
 
 
-def _scan(index: Index, items: pa.Array, shingle_words: int, least_score: float, least_overlap: float):
+def _scan(index: Index, items: pa.Array, least_score: float, least_overlap: float):
     def run(batches):
         for batch in batches:
             for part in slices(batch, "text", BATCH_BYTES):
@@ -158,10 +165,9 @@ def _scan(index: Index, items: pa.Array, shingle_words: int, least_score: float,
                 rows = []
                 for text, item, score in zip(texts.tolist(), found.tolist(), scores.tolist()):
                     own = hashes[words.first[text]:words.first[text + 1]]
-                    overlap = [np.isin(s, sequence_hashes(own, min(shingle_words, n))).mean() if len(s) else 1.0 for s, n in (
-                        (index.questions[item], shingle_words), (index.answers[item], shingle_words))]
+                    overlap = _overlap(index.questions[item], own), _overlap(index.answers[item], own)
                     if min(overlap) >= least_overlap:
-                        rows.append((text, item, score, *map(float, overlap)))
+                        rows.append((text, item, score, *overlap))
                 if rows:
                     text, item, *figures = zip(*rows)
                     yield pa.RecordBatch.from_arrays(
@@ -193,7 +199,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     def scanned() -> DataFrame:
         index = build_index([r.text for r in held], shingle_words, least_words, least_score)
         numbers = pa.array([r.item for r in held], pa.string() if kinds[1] == "string" else pa.int64() if kinds[1] == "bigint" else pa.int32())
-        return rows.mapInArrow(_scan(index, numbers, shingle_words, least_score, least_overlap), schema)
+        return rows.mapInArrow(_scan(index, numbers, least_score, least_overlap), schema)
 
     for row in wanted.toLocalIterator():
         held.append(row)
