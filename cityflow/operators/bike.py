@@ -30,7 +30,7 @@ def station_list(raw: DataFrame) -> DataFrame:
     """Distinct (name, longitude) pairs ranked east to west, then by name."""
     pairs = (raw.where(F.col("name").isNotNull() & F.col("longitude").isNotNull())
              .select("name", "longitude").distinct())
-    ranked = rank_rows(pairs, F.col("longitude").desc(), F.col("name").asc())
+    ranked = rank_rows(pairs, F.col("longitude").desc(), F.col("name").asc(), kind="int")
     return ranked.select("rank", "name", "longitude")
 
 
@@ -54,7 +54,7 @@ def outage_counts(raw: DataFrame) -> DataFrame:
     """Outage readings (status 0, no bikes) per station, largest first."""
     rows = _outage_rows(raw.where(F.col("name").isNotNull())).dropDuplicates()
     counts = rows.groupBy("name").agg(F.count(F.lit(1)).alias("n_outages"))
-    ranked = rank_rows(counts, F.col("n_outages").desc(), F.col("name").asc())
+    ranked = rank_rows(counts, F.col("n_outages").desc(), F.col("name").asc(), kind="int")
     return ranked.select("name", "n_outages", "rank")
 
 
@@ -62,7 +62,7 @@ def outage_counts_by_day(raw: DataFrame) -> DataFrame:
     """Outage readings per calendar day, busiest day first."""
     rows = _outage_rows(timed_readings(raw)).dropDuplicates()
     counts = rows.groupBy("day").agg(F.count(F.lit(1)).alias("n_outages"))
-    ranked = rank_rows(counts, F.col("n_outages").desc(), F.col("day").asc())
+    ranked = rank_rows(counts, F.col("n_outages").desc(), F.col("day").asc(), kind="int")
     return ranked.select("day", "n_outages", "rank")
 
 
@@ -120,7 +120,7 @@ def flow_totals(raw: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.greatest(-delta, F.lit(0))), F.lit(0)).cast("long").alias("taken"),
         F.coalesce(F.sum(F.greatest(delta, F.lit(0))), F.lit(0)).cast("long").alias("returned"))
     per_station = per_station.withColumn("total", F.col("taken") + F.col("returned"))
-    ranked = rank_rows(per_station, F.col("total").desc(), F.col("name").asc())
+    ranked = rank_rows(per_station, F.col("total").desc(), F.col("name").asc(), kind="int")
     return ranked.select("name", "taken", "returned", "total", "rank")
 
 

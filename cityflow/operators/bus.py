@@ -88,7 +88,7 @@ def mean_wait(raw: DataFrame, stop: int = 310491, months=(9, 10, 11),
     agg = (wait_rows(raw, stop, months, wrap)
            .groupBy("day_of_week", "month").agg(F.avg("wait").alias("mean_wait")))
     ranked = rank_rows(agg, F.col("mean_wait").asc(), F.col("day_of_week").asc(),
-                       F.col("month").asc())
+                       F.col("month").asc(), kind="int")
     return ranked.select("day_of_week", "month", "mean_wait", "rank")
 
 
@@ -112,7 +112,7 @@ def timetable_lines(raw: DataFrame, stop: int = 311111) -> DataFrame:
         F.concat(F.col("day_of_week"), F.lit(";"),
                  F.array_join("times", ",")).alias("line"))
     ranked = rank_rows(lines, F.col("weekday_pos").asc(), F.col("day_of_week").asc(),
-                       name="line_no")
+                       name="line_no", kind="int")
     return ranked.select("line_no", "line")
 
 

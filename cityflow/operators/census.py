@@ -210,7 +210,7 @@ def standard_scaled(raw: DataFrame, cols: list[str] = INTEGER_COLUMNS) -> DataFr
 
 
 def _ranked_scores(scores: DataFrame, score: str, keep_fraction: float | None) -> DataFrame:
-    ranked = rank_rows(scores, F.col(score).desc_nulls_last(), F.col("feature").asc())
+    ranked = rank_rows(scores, F.col(score).desc_nulls_last(), F.col("feature").asc(), kind="int")
     if keep_fraction is None:
         return ranked
     n = scores.agg(F.count(F.lit(1))).scalar()
@@ -288,7 +288,7 @@ def information_gain(train: DataFrame, bins: int = 10) -> DataFrame:
     h_label = label_counts.agg(
         -F.sum((F.col("n") / total) * F.log2(F.col("n") / total))).scalar()
     gain = cond.select("feature", (h_label - F.col("wh") / F.col("N")).alias("gain"))
-    return rank_rows(gain, F.col("gain").desc(), F.col("feature").asc()).select(
+    return rank_rows(gain, F.col("gain").desc(), F.col("feature").asc(), kind="int").select(
         "feature", "gain", "rank")
 
 

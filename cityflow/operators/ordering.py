@@ -24,8 +24,9 @@ def _partitions(df: DataFrame) -> int:
 
 
 def rank_rows(df: DataFrame, *order: Column | str, name: str = "rank",
-              partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the 1-based position of each row under ``order``."""
+              partitions: int | None = None, kind: str = "long") -> DataFrame:
+    """Add ``name``: the 1-based position of each row under ``order``.  Reports
+    of a few rows may ask for an ``int``."""
     n = partitions or _partitions(df)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     tagged = (df.repartitionByRange(n, *order_cols)
@@ -40,7 +41,7 @@ def rank_rows(df: DataFrame, *order: Column | str, name: str = "rank",
         F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     return (tagged.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
+            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast(kind))
             .drop("_part", "_local", "_offset"))
 
 

@@ -374,6 +374,8 @@ def connected_regions(cells: DataFrame, threshold: int = 144, max_rounds: int =
         labels = new.select(*KEY, "label")
         if new.where("changed").isEmpty():
             break
+    else:
+        raise RuntimeError(f"labels still changed after {max_rounds} rounds")
     area = labels.groupBy("image_id", "label").agg(F.count(F.lit(1)).cast("int").alias("area"))
     w = Window.partitionBy("image_id").orderBy(F.col("area").desc(), F.col("label").asc())
     ranked = area.withColumn("region_rank", F.row_number().over(w).cast("int"))
@@ -435,12 +437,12 @@ def half_disc_contours(cells: DataFrame, s: int = 7, t: float = 0.0) -> DataFram
             .select(*KEY, (inner & (best > t)).alias("edge")))
 
 
-def _kmeans_1d(k: int, max_iter: int = 100):
+def _kmeans_1d(k: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         v = pdf["v"].to_numpy(dtype=float)
         centres = np.unique(np.quantile(v, (np.arange(k) + 0.5) / k))
         assign = None
-        for _ in range(max_iter):
+        while True:
             new = np.abs(v[:, None] - centres[None, :]).argmin(axis=1)
             if assign is not None and np.array_equal(new, assign):
                 break

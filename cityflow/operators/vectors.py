@@ -172,7 +172,7 @@ def one_vs_one_poly_svm(train: DataFrame, test: DataFrame, label: str = "categor
         for b in classes[i + 1:]:
             pair = tr.where(F.col(label).isin(a, b)).withColumn(
                 "y", (F.col(label) == b).cast("double"))
-            model = LinearSVC(regParam=reg, maxIter=50, labelCol="y",
+            model = LinearSVC(regParam=reg, maxIter=100, labelCol="y",
                               featuresCol="features").fit(pair)
             v = model.transform(te).select(key, F.when(F.col("prediction") == 1.0, F.lit(b))
                                            .otherwise(F.lit(a)).alias("c"))

@@ -28,9 +28,11 @@ def strip_head(pages: DataFrame) -> DataFrame:
 
 
 def _resolve_one(base: str, ref: str) -> str:
-    if ref == "":
-        return urldefrag(base)[0]
-    return urljoin(base, ref)
+    """The absolute link; one that is no valid URL stays as it was written."""
+    try:
+        return urljoin(base, ref) if ref else urldefrag(base)[0]
+    except ValueError:
+        return ref
 
 
 @pandas_udf(StringType())
@@ -121,6 +123,8 @@ def hits(nodes: DataFrame, edges: DataFrame, tol: float = 0.01,
                             F.col("auth_new").alias("authority"))
         if change["dh"] is None or (change["dh"] < tol and change["da"] < tol):
             break
+    else:
+        raise RuntimeError(f"scores still changed after {max_rounds} rounds")
     e.unpersist()
     return scores
 

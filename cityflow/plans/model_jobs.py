@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,7 +82,7 @@ def _folded(train: DataFrame, k: int, seed: int = 42) -> DataFrame:
 
 def _league_frame(spark: SparkSession, rows: list[tuple[str, float, float]]) -> DataFrame:
     df = spark.createDataFrame(rows, "model string, mean_train_acc double, mean_valid_acc double")
-    return rank_rows(df, F.col("mean_valid_acc").desc(), F.col("model").asc())
+    return rank_rows(df, F.col("mean_valid_acc").desc(), F.col("model").asc(), kind="int")
 
 
 def income_model_league(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -142,29 +143,37 @@ def _subset(df: DataFrame, keep: list[int]) -> DataFrame:
     return df.withColumn("features", F.array(*[F.col("features")[i] for i in keep]))
 
 
-def feature_recursive_elimination(spark: SparkSession, base_dir: str, n_keep: int = 10) -> DataFrame:
+REFIT_PASSES = 100
+
+
+def eliminate_features(data: DataFrame, names: list[str], n_keep: int) -> DataFrame:
     """Drop the feature with the smallest absolute logistic coefficient and
-    refit, until ``n_keep`` remain."""
-    from pyspark.ml.classification import LogisticRegression
+    refit, until ``n_keep`` remain.
 
-    train, _, encoder = _split(spark, base_dir)
-    names = encoder.names
-    keep = list(range(len(names)))
-    data = train.select("features", F.col("label").cast("double")).cache()
-    data.count()
-    dropped: dict[int, int] = {}
-    step = 0
+    Iteratively reweighted least squares converges in a few passes over the
+    data; a fit that hasn't converged is an error.
+    """
+    keep, dropped = list(range(len(names))), {}
     while len(keep) > n_keep:
-        step += 1
         sub = lr.as_vectors(_subset(data, keep))
-        model = LogisticRegression(featuresCol="fv", labelCol="label", regParam=0.01,
-                                   maxIter=25).fit(sub)
+        model = GeneralizedLinearRegression(featuresCol="fv", labelCol="label", family="binomial",
+                                            regParam=0.01, maxIter=REFIT_PASSES).fit(sub)
+        if model.summary.numIterations >= REFIT_PASSES:
+            raise RuntimeError(f"no convergence with {len(keep)} features")
         coefs = [abs(c) for c in model.coefficients]
         weakest = min(range(len(keep)), key=lambda i: (coefs[i], i))
-        dropped[keep[weakest]] = step
-        keep.pop(weakest)
+        dropped[keep.pop(weakest)] = len(dropped) + 1
     rows = [(names[i], i not in dropped, dropped.get(i)) for i in range(len(names))]
-    return spark.createDataFrame(rows, "feature string, kept boolean, dropped_at int")
+    return data.sparkSession.createDataFrame(rows, "feature string, kept boolean, dropped_at int")
+
+
+def feature_recursive_elimination(spark: SparkSession, base_dir: str, n_keep: int = 10) -> DataFrame:
+    """The encoded census features that survive repeated elimination."""
+    train, _, encoder = _split(spark, base_dir)
+    data = train.select("features", F.col("label").cast("double")).cache()
+    kept = eliminate_features(data, encoder.names, n_keep)
+    data.unpersist()
+    return kept
 
 
 def feature_importance_selection(spark: SparkSession, base_dir: str, n_trees: int = 100) -> DataFrame:

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cityflow.session import output_path, use_utc
+from cityflow.sources.ingest import path_exists
 from cityflow.streaming import arrivals
 
 TABLE = "bus_arrivals"
@@ -22,7 +23,9 @@ TABLE = "bus_arrivals"
 def arrival_stream(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
     use_utc(spark)
     schema = spark.read.parquet(os.path.join(base_dir, f"{TABLE}.parquet")).schema
-    return arrivals.read_stream(spark, base_dir, schema, glob=f"{TABLE}.parquet",
+    # The braces make the path a pattern, which Spark's file stream takes for a
+    # single file as well as for a folder of part files.
+    return arrivals.read_stream(spark, os.path.join(base_dir, f"{{{TABLE}.parquet}}"), schema,
                                 max_files=max_files)
 
 
@@ -36,7 +39,7 @@ def final_result(spark: SparkSession, query: DataFrame, job: str, base_dir: str,
     run = _run_dir(spark, job, base_dir)
     sink, ckpt = os.path.join(run, "changelog"), os.path.join(run, "checkpoint")
     arrivals.run_changelog(query, sink, ckpt).awaitTermination()
-    if not os.path.exists(sink.replace("file:", "")):
+    if not path_exists(spark, sink):
         return spark.createDataFrame([], query.schema)
     return arrivals.latest_rows(spark, sink, keys, query.columns)
 

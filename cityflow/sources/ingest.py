@@ -18,7 +18,8 @@ from cityflow.sources.bike import reading_time
 from cityflow.sources.bus import CLOCK_PATTERN, TIME_COLUMNS, feed_date, seconds_of_day
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system it names."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -32,7 +33,7 @@ def merge_new_rows(spark: SparkSession, rows: DataFrame, path: str, keys: list[s
     Keys compare NULL-safely.  Returns the table's contents.
     """
     rows = rows.dropDuplicates(keys)
-    if _exists(spark, path):
+    if path_exists(spark, path):
         existing = spark.read.parquet(path).select(*keys)
         cond = reduce(lambda a, b: a & b,
                       [rows[k].eqNullSafe(existing[k]) for k in keys])

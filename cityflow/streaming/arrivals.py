@@ -30,9 +30,9 @@ TIME_COL = "received_at"
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType,
-                glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
-    """New Parquet files of ``folder`` matching ``glob``, as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+                max_files: int | None = None) -> DataFrame:
+    """New Parquet files of ``folder`` (a path or a pattern of paths), as a stream."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)

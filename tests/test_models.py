@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +79,13 @@ def test_small_league(split):
     rows = lr.cross_validate(folded, fitters, 2)
     assert [r[0] for r in rows] == list(fitters)
     assert all(0 <= r[2] <= 1 for r in rows)
+
+
+def test_weakest_feature_goes_first(spark):
+    # Made-up rows: the label follows the features with weights 3, 2, 1 and 0.
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(4000, 4))
+    y = rng.random(4000) < 1 / (1 + np.exp(-x @ [1, 3, 0, 2]))
+    data = spark.createDataFrame([(r.tolist(), float(v)) for r, v in zip(x, y)], "features array<double>, label double")
+    got = {r.feature: r.dropped_at for r in model_jobs.eliminate_features(data, ["one", "three", "zero", "two"], 1).collect()}
+    assert got == {"zero": 1, "one": 2, "two": 3, "three": None}

@@ -62,3 +62,12 @@ def test_late_rows_are_dropped(spark, scratch):
            for r in arrivals.read_csv_sink(spark, sink, q.schema).collect()}
     assert 1 not in got
     assert got.get(10) == 1
+
+
+def test_folder_table_streams_like_one_file(spark, data_root, scratch):
+    whole = spark.read.parquet(f"{data_root}/odd/bus_arrivals.parquet")
+    whole.repartition(5).write.parquet(os.path.join(scratch, "bus_arrivals.parquet"))
+    for job in (stream_jobs.stream_arrival_counts, stream_jobs.stream_punctuality):
+        _same(job(spark, scratch), job(spark, f"{data_root}/odd"))
+    assert stream_jobs.stream_ranked_batches(spark, scratch).columns
+    assert stream_jobs.stream_drop_late(spark, scratch).columns

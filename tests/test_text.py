@@ -45,3 +45,15 @@ def test_links_resolve_relative_references(spark):
     scores = {r["page_id"]: r for r in web.hits(pages.select("page_id"), web.page_edges(pages)).collect()}
     assert scores[1]["hub"] > scores[3]["hub"]
     assert scores[3]["authority"] > 0
+
+
+def test_malformed_links_stay_as_written(spark):
+    # Made-up pages that link to each other and to no valid URL.
+    pages = spark.createDataFrame(
+        [(1, "http://a.example/x", '<a href="http://[x">1</a><a href="y">the and</a>'), (2, "http://a.example/y", '<a href="x">2</a>')],
+        "page_id long, url string, html string")
+    got = {(r.page_id, r.target) for r in web.link_graph(pages).collect()}
+    assert got == {(1, "http://[x"), (1, "http://a.example/y"), (2, "http://a.example/x")}
+    edges = web.page_edges(pages)
+    assert {tuple(r) for r in web.expand_neighbours(web.seed_pages(pages), edges).collect()} == {(1, True), (2, False)}
+    assert web.hits(pages, edges).count() == 2
