@@ -20,6 +20,7 @@ Block columns:
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import uuid
@@ -57,6 +58,7 @@ class PieceEncoder:
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         parts = json.loads(definition)
@@ -79,7 +81,7 @@ class PieceEncoder:
                 [p.decode("utf-8", "replace") for p in new], add_special_tokens=False)]
             for p in new:
                 known[p] = len(known)
-            self.ids = np.concatenate([self.ids, *(np.array(e, dtype=np.uint32) for e in encoded)])
+            self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(encoded), dtype=np.uint32)])
             self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(e) for e in encoded])])
         return np.array([known[p] for p in pieces], dtype=np.int64)
 
@@ -87,9 +89,11 @@ class PieceEncoder:
         """All ids of the texts, and the number of ids of each text."""
         data, offsets = text_buffer(column)
         begins = offsets[:-1]
+        cut = np.zeros(len(data) + 1, dtype=bool)
+        cut[begins] = True
         if self.cuts and len(data) > 2:
-            begins = np.union1d(begins, _safe_cuts(data))
-        begins = begins[begins < len(data)]
+            cut[_safe_cuts(data)] = True
+        begins = np.flatnonzero(cut[:-1])
         bounds = np.append(begins, len(data)).astype(np.int64)
         if not len(begins):
             return self.ids[:0], np.zeros(len(column), dtype=np.int64)
