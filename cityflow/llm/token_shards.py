@@ -41,6 +41,7 @@ MOST_SYMBOLS = 1 << 16
 LEAST_PAIRS = 24
 PAIRS_PER_PASS = 2048
 _REMEMBERED_PIECES = 1 << 20
+_JOINED = 256
 
 
 @functools.lru_cache(maxsize=1)
@@ -64,6 +65,9 @@ class PieceEncoder:
         parts = json.loads(definition)
         self.cuts = (parts.get("pre_tokenizer") or {}).get("type") == "ByteLevel" and not parts.get("normalizer")
         self.vocabulary = self.tokenizer.get_vocab_size()
+        #: Tokens that begin with a space, which byte-level vocabularies write as U+0120.
+        self.spaced = np.zeros(self.vocabulary, dtype=bool)
+        self.spaced[[i for t, i in self.tokenizer.get_vocab().items() if t.startswith("\u0120")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -71,18 +75,28 @@ class PieceEncoder:
         self.ids = np.zeros(0, dtype=np.uint32)
         self.bounds = np.zeros(1, dtype=np.int64)
 
+    def _encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)]
+        return (np.fromiter(itertools.chain.from_iterable(encoded), dtype=np.uint32),
+                np.array([len(e) for e in encoded], dtype=np.int64))
+
     def _learn(self, pieces: list[bytes]) -> np.ndarray:
         if len(self.known) > _REMEMBERED_PIECES:
             self._forget()
         known = self.known
         new = [p for p in pieces if p not in known]
         if new:
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(
-                [p.decode("utf-8", "replace") for p in new], add_special_tokens=False)]
-            for p in new:
+            plain = [p for p in new if _is_plain(p)] if self.cuts else []
+            joined = [b"".join(plain[i:i + _JOINED]) for i in range(0, len(plain), _JOINED)]
+            ids = self._encode(joined)[0]
+            sizes = np.diff(np.append(np.flatnonzero(self.spaced[ids]), len(ids)))
+            held = set(plain)
+            others = [p for p in new if p not in held]
+            more, more_sizes = self._encode(others)
+            for p in itertools.chain(plain, others):
                 known[p] = len(known)
-            self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(encoded), dtype=np.uint32)])
-            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(e) for e in encoded])])
+            self.ids = np.concatenate([self.ids, ids, more])
+            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.concatenate([sizes, more_sizes]))])
         return np.array([known[p] for p in pieces], dtype=np.int64)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -106,6 +120,16 @@ class PieceEncoder:
         return ids, np.diff(total[np.searchsorted(begins, offsets)])
 
 
+def _is_plain(piece: bytes) -> bool:
+    """A space and then visible characters to the end, with no other space.
+
+    Such pieces are encoded many at a time: in the ids of the joined text each
+    begins with its only token that begins with a space.
+    """
+    return (piece[0] == 32 and piece.count(32) == 1 and len(piece) > 1 and piece[-1] > 32
+            and (piece[-1] < 0x80 or piece[-2] != 0xC2 and not 0xE1 <= piece[-3] <= 0xE3))
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Single spaces with a visible character on both sides.
 
