@@ -124,6 +124,50 @@ def flow_totals(raw: DataFrame) -> DataFrame:
     return ranked.select("name", "taken", "returned", "total", "rank")
 
 
+def daily_report(readings: DataFrame) -> DataFrame:
+    """Service of each station and day from distinct usable readings
+    (``name``, ``day``, ``ts``, ``bikes_available``)."""
+    w = Window.partitionBy("name", "day").orderBy("ts", F.col("bikes_available").desc())
+    rows = readings.withColumn("before", F.lag("bikes_available").over(w))
+    empty = F.col("bikes_available") == 0
+    change = F.coalesce(F.col("bikes_available") - F.col("before"), F.lit(0)).cast("long")
+    return rows.groupBy("name", "day").agg(
+        F.count("*").alias("readings"), F.avg("bikes_available").alias("mean_bikes"),
+        F.count_if(empty).alias("outages"),
+        F.count_if(empty & (F.col("before").isNull() | (F.col("before") > 0))).alias("onsets"),
+        F.sum(F.greatest(-change, F.lit(0))).alias("taken"), F.sum(F.greatest(change, F.lit(0))).alias("returned"))
+
+
+SLOT = ["name", "weekday", "hour"]
+
+
+def with_slot(readings: DataFrame) -> DataFrame:
+    return readings.withColumns({"weekday": F.weekday("ts"), "hour": F.hour("ts")})
+
+
+def level_forecast(past: DataFrame) -> DataFrame:
+    """Mean bikes of each station, weekday and hour, with the sums behind it."""
+    return with_slot(past).groupBy(*SLOT).agg(
+        F.sum("bikes_available").alias("bikes"), F.count("*").alias("n"), F.avg("bikes_available").alias("forecast"))
+
+
+def forecast_error(forecast: DataFrame, later: DataFrame) -> DataFrame:
+    """Mean absolute error per station on later readings, beside that of the
+    station's flat mean, which also stands in for hours without a forecast.
+
+    Equal levels in one slot err alike, so they are counted before the join.
+    """
+    flat = forecast.groupBy("name").agg((F.sum("bikes") / F.sum("n")).alias("flat"))
+    levels = with_slot(later).groupBy(*SLOT, "bikes_available").agg(F.count("*").alias("seen"))
+    rows = levels.join(flat, "name").join(forecast.select(*SLOT, "forecast"), SLOT, "left")
+
+    def error(guess):
+        return F.sum(F.abs(F.col("bikes_available") - guess) * F.col("seen")) / F.sum("seen")
+
+    return rows.groupBy("name").agg(F.sum("seen").alias("n_test"), error(F.coalesce("forecast", "flat")).alias("mae"),
+                                    error(F.col("flat")).alias("flat_mae"))
+
+
 # Reference SQL (DuckDB dialect, tables registered as views) stating what each
 # query returns; tests compare the Spark plans with these.
 _TIMED_READINGS_SQL = """
@@ -202,3 +246,23 @@ SELECT name, taken, returned, taken + returned AS total,
        CAST(row_number() OVER (ORDER BY taken + returned DESC, name) AS INTEGER) AS rank
 FROM s
 """
+
+DAILY_REPORT_SQL = _USABLE_PREV_SQL + """
+SELECT name, day, count(*) AS readings, avg(bikes_available) AS mean_bikes,
+       count(*) FILTER (bikes_available = 0) AS outages,
+       count(*) FILTER (bikes_available = 0 AND (prev_bikes IS NULL OR prev_bikes > 0)) AS onsets,
+       CAST(coalesce(sum(greatest(prev_bikes - bikes_available, 0)), 0) AS BIGINT) AS taken,
+       CAST(coalesce(sum(greatest(bikes_available - prev_bikes, 0)), 0) AS BIGINT) AS returned
+FROM u GROUP BY name, day
+"""
+
+LEVEL_FORECAST_SQL = _TIMED_READINGS_SQL + """,
+u AS (SELECT name, ts, dayofweek(ts) AS d, hour(ts) AS h, bikes_available AS b FROM t
+      WHERE status = 0 AND bikes_available IS NOT NULL),
+p AS (SELECT * FROM u WHERE ts < TIMESTAMP '2024-08-01'),
+slot AS (SELECT name, d, h, avg(b) AS m FROM p GROUP BY name, d, h),
+flat AS (SELECT name, avg(b) AS m FROM p GROUP BY name)
+SELECT u.name, count(*) AS n_test, avg(abs(b - coalesce(slot.m, flat.m))) AS mae, avg(abs(b - flat.m)) AS flat_mae
+FROM u JOIN flat USING (name) LEFT JOIN slot ON slot.name = u.name AND slot.d = u.d AND slot.h = u.h
+WHERE ts >= TIMESTAMP '2024-08-01' GROUP BY u.name
+"""

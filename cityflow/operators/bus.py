@@ -7,11 +7,11 @@ grouping key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityflow.operators.ordering import rank_rows
-from cityflow.sources.bus import feed_date, seconds_between, with_seconds
+from cityflow.sources.bus import feed_date, seconds_between, seconds_of_day, with_seconds
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
@@ -139,6 +139,27 @@ WITH b AS (
 )
 """
 
+def delay_sums(arrivals: DataFrame) -> DataFrame:
+    """Per stop and month of service: rows, rows behind schedule and summed
+    delay in seconds.
+
+    Rows without a readable date, scheduled or expected time are left out.  A
+    delay across midnight is taken the short way round the clock.
+    """
+    delay = F.pmod(seconds_of_day("expected_arrival_time") - seconds_of_day("scheduled_time") + 43200, F.lit(86400)) - 43200
+    rows = arrivals.select("station_number", F.trunc(feed_date("date"), "month").alias("month"), delay.alias("delay"))
+    return rows.where("month is not null and delay is not null").groupBy("station_number", "month").agg(
+        F.count("*").alias("n"), F.count_if(F.col("delay") > 0).alias("behind"), F.sum("delay").alias("delay"))
+
+
+def monthly_punctuality(sums: DataFrame) -> DataFrame:
+    """The stops of each month, those with the longest mean delay first."""
+    rows = sums.groupBy("station_number", "month").agg(
+        F.sum("n").alias("n"), F.sum("behind").alias("behind"), (F.sum("delay") / F.sum("n")).alias("mean_delay"))
+    w = Window.partitionBy("month").orderBy(F.col("mean_delay").desc(), "station_number")
+    return rows.withColumn("rank", F.row_number().over(w))
+
+
 # Reference SQL (DuckDB dialect) for the batch queries above.
 ROW_COUNT_SQL = "SELECT count(*) AS n_rows FROM bus_arrivals"
 
@@ -172,3 +193,14 @@ WHERE station_number IS NOT NULL
   AND coalesce(trim(date), '') <> '' AND coalesce(trim(query_time), '') <> ''
   AND coalesce(trim(scheduled_time), '') <> '' AND coalesce(trim(expected_arrival_time), '') <> ''
 """
+
+MONTHLY_PUNCTUALITY_SQL = """
+WITH t AS (SELECT station_number, date_trunc('month', try_strptime(date, '%d/%m/%Y'))::DATE AS month,
+                  epoch(try_cast(expected_arrival_time AS TIME)) - epoch(try_cast(scheduled_time AS TIME)) AS d
+           FROM bus_arrivals),
+w AS (SELECT station_number, month, CAST(CASE WHEN d < -43200 THEN d + 86400 WHEN d >= 43200 THEN d - 86400 ELSE d END AS BIGINT) AS d
+      FROM t WHERE month IS NOT NULL AND d IS NOT NULL),
+g AS (SELECT station_number, month, count(*) AS n, count(*) FILTER (d > 0) AS behind, avg(d) AS mean_delay
+      FROM w GROUP BY station_number, month)
+SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY mean_delay DESC, station_number) AS INTEGER) AS rank FROM g
+"""

@@ -126,6 +126,21 @@ def _smooth_chunk(model: TwoStateModel):
     return run
 
 
+def _filter_chunk(model: TwoStateModel):
+    """State probabilities from the observations up to each step."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("t")
+        e = model.emission(pdf["obs"].to_numpy(dtype=bool))
+        a = np.frombuffer(pdf["a_in"].iloc[0], dtype=float)
+        known = np.zeros(len(e))
+        for k, t in enumerate(pdf["t"]):
+            a = (a if t == 1 else a @ model.T) * e[k]
+            a = a / a.sum()
+            known[k] = a[0]
+        return pdf[["entity", "t", "ts", "obs"]].assign(p_now=known)
+    return run
+
+
 def _decode_chunk(model: TwoStateModel):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("t")
@@ -154,7 +169,7 @@ def _decode_chunk(model: TwoStateModel):
     return run
 
 
-def _run_chunked(seq: DataFrame, model: TwoStateModel, maxplus: bool) -> DataFrame:
+def _run_chunked(seq: DataFrame, model: TwoStateModel, maxplus: bool = False, forward: bool = False) -> DataFrame:
     """``seq`` has (entity, chunk, t, ts, obs) with t numbered 1.. per entity."""
     ship_package(seq.sparkSession)
     seq = cut_lineage(seq)
@@ -166,6 +181,9 @@ def _run_chunked(seq: DataFrame, model: TwoStateModel, maxplus: bool) -> DataFra
     if maxplus:
         return joined.groupBy("entity", "chunk").applyInPandas(
             _decode_chunk(model), "entity string, t long, ts timestamp, state int")
+    if forward:
+        return joined.groupBy("entity", "chunk").applyInPandas(
+            _filter_chunk(model), "entity string, t long, ts timestamp, obs boolean, p_now double")
     return joined.groupBy("entity", "chunk").applyInPandas(
         _smooth_chunk(model), "entity string, t long, ts timestamp, p_first double")
 
@@ -180,6 +198,32 @@ def hmm_decode(seq: DataFrame, model: TwoStateModel | None = None) -> DataFrame:
     return _run_chunked(seq, model or TwoStateModel(), maxplus=True)
 
 
+def hmm_tracking(seq: DataFrame, model: TwoStateModel | None = None) -> DataFrame:
+    """P(first state at t) as known at t (``p_now``) and two steps later
+    (``p_lagged``, null where the sequence ends sooner).
+
+    Each row is sent to the two steps before it, so a step meets the next two
+    observations without a window over an entity's whole history.
+    """
+    model = model or TwoStateModel()
+    known = _run_chunked(seq, model, forward=True)
+    sent = known.withColumn("ahead", F.explode(F.array(*map(F.lit, range(3))))).withColumn("t", F.col("t") - F.col("ahead"))
+    ahead = F.col("ahead")
+    steps = sent.where("t > 0").groupBy("entity", "t").agg(
+        F.max(F.when(ahead == 0, F.col("ts"))).alias("ts"), F.max(F.when(ahead == 0, F.col("p_now"))).alias("p_now"),
+        F.max(F.when(ahead == 1, F.col("obs"))).alias("next"), F.max(F.when(ahead == 2, F.col("obs"))).alias("second"))
+
+    def back(obs, later):
+        """What ``obs`` and all after it say about each state one step before."""
+        seen = [F.when(F.col(obs), float(p)).otherwise(float(1 - p)) * x for p, x in zip(model.p_obs, later)]
+        return [float(stay[0]) * seen[0] + float(stay[1]) * seen[1] for stay in model.T]
+
+    first, second = back("next", back("second", (F.lit(1.0), F.lit(1.0))))
+    p = F.col("p_now")
+    return steps.select("entity", "t", "ts", "p_now", F.when(
+        F.col("second").isNotNull(), p * first / (p * first + (1 - p) * second)).alias("p_lagged"))
+
+
 def station_sequences(raw: DataFrame) -> DataFrame:
     """Usable readings per station, numbered t in (ts, bikes desc) order, with
     a station-day chunk and obs = no bikes.  The global number t comes from

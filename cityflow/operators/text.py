@@ -28,15 +28,17 @@ def tokenize(docs: DataFrame, pattern: str = TOKEN_PATTERN) -> DataFrame:
             .withColumn("canonical", F.array_join("tokens", " ")))
 
 
-def build_index(docs: DataFrame, pattern: str = TOKEN_PATTERN) -> DataFrame:
+def build_index(docs: DataFrame, pattern: str = TOKEN_PATTERN, terms: list[str] | None = None) -> DataFrame:
     """Postings: term frequency per (term, document) and the document length.
 
-    Documents are single rows, so the partial aggregate before the shuffle
-    already collapses each document's repeated terms.
+    Texts are dealt by document before they are split, so postings, which take
+    more room, are counted where they arise.  With ``terms``, only those words
+    get postings.
     """
-    toks = docs.select("doc_id", tokens("text", pattern).alias("t"))
+    toks = docs.select("doc_id", "text").repartition("doc_id").select("doc_id", tokens("text", pattern).alias("t"))
+    kept = F.col("t") if terms is None else F.filter("t", lambda x: x.isin(terms))
     exploded = toks.select("doc_id", F.size("t").cast("long").alias("doc_len"),
-                           F.explode("t").alias("term"))
+                           F.explode(kept).alias("term"))
     return (exploded.groupBy("term", "doc_id", "doc_len")
             .agg(F.count(F.lit(1)).alias("tf"))
             .select("term", "doc_id", "tf", "doc_len"))
@@ -69,6 +71,13 @@ def search(index: DataFrame, queries: DataFrame, n: int = 10,
             .select(F.col("query_id").cast("int"), F.col("rank").cast("int"), "doc_id", "score"))
 
 
+def catalogue(docs: DataFrame, pattern: str = TOKEN_PATTERN) -> DataFrame:
+    """Title (first line, trimmed) and word count of each document."""
+    body = F.coalesce("text", F.lit(""))
+    title = F.regexp_replace(F.substring_index(body, "\n", 1), r"^[ \t\r]+|[ \t\r]+\z", "")
+    return docs.select("doc_id", title.alias("title"), F.size(tokens("text", pattern)).cast("long").alias("n_words"))
+
+
 def match_all_terms(docs: DataFrame, words=("the", "and", "that")) -> DataFrame:
     """Documents containing every word as a case-insensitive substring."""
     low = F.lower(F.col("text"))
@@ -192,6 +201,11 @@ SELECT term, doc_id, count(*) AS tf, any_value(len(toks)) AS doc_len
 FROM (SELECT doc_id, toks, unnest(toks) AS term FROM t) GROUP BY term, doc_id
 """
 
+CATALOGUE_SQL = f"""
+SELECT doc_id, trim(split_part(coalesce(text, ''), chr(10), 1), ' ' || chr(9) || chr(13)) AS title,
+       len({_TOKENS_SQL}) AS n_words FROM documents
+"""
+
 MATCH_ALL_TERMS_SQL = """
 SELECT doc_id FROM documents
 WHERE contains(lower(text), 'the') AND contains(lower(text), 'and') AND contains(lower(text), 'that')

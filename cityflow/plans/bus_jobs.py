@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cityflow.operators import bus
 from cityflow.session import output_path
+from cityflow.sources.files import read_delimited
+from cityflow.sources.inference import file_schemas
 from cityflow.sources.ingest import ingest_arrivals, ingest_reading_lines
 from cityflow.sources.tables import table
 
@@ -64,3 +67,27 @@ def bike_feed_ingest(spark: SparkSession, base_dir: str, target: str | None = No
     return ingest_reading_lines(spark, table(spark, base_dir, "reading_lines"),
                                 os.path.join(root, "readings"),
                                 os.path.join(root, "quarantine"))
+
+
+ARRIVAL_FIELDS = ("station_number int, station_name string, direction string, day_of_week string, date string, "
+                  "query_time string, scheduled_time string, expected_arrival_time string, received_at timestamp")
+DELAY_SUMS = "station_number int, month date, n long, behind long, delay long, delivery string"
+
+
+def take_delivery(spark: SparkSession, folder: str, name: str, target: str) -> DataFrame:
+    """Bring the monthly punctuality report under ``target`` up to date with
+    the text files of one delivery.
+
+    Only the delivery's own files are read.  Its sums replace what an earlier
+    delivery of that name left, so taking it again changes nothing.
+    """
+    sums, report = os.path.join(target, "sums"), os.path.join(target, "report")
+    (bus.delay_sums(read_delimited(spark, folder, ARRIVAL_FIELDS)).withColumn("delivery", F.lit(name))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery").parquet(sums))
+    bus.monthly_punctuality(spark.read.schema(DELAY_SUMS).parquet(sums)).write.mode("overwrite").parquet(report)
+    return spark.read.parquet(report)
+
+
+def feed_schema_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The column types that each raw bike feed file would need."""
+    return file_schemas(table(spark, base_dir, "reading_lines"))

@@ -80,3 +80,7 @@ def grey_level_quantize(spark: SparkSession, base_dir: str, k: int = 4) -> DataF
 
 def half_disc_contours(spark: SparkSession, base_dir: str) -> DataFrame:
     return rs.half_disc_contours(_cells(spark, base_dir))
+
+
+def oriented_keypoints(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rs.oriented_keypoints(table(spark, base_dir, "image_pixels"))

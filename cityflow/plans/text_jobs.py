@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityflow.operators import text, web
+from cityflow.session import cut_lineage
 from cityflow.sources.tables import table
 
 SEARCH_QUERIES = [(1, "the of"), (2, "que la"), (3, "der die it")]
@@ -25,7 +28,10 @@ def build_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def search_documents(spark: SparkSession, base_dir: str,
                      queries: list[tuple[int, str]] = SEARCH_QUERIES) -> DataFrame:
-    index = text.build_index(_docs(spark, base_dir))
+    """The best documents of each query.  The postings of the query words are
+    written once, as ranking reads them three times."""
+    words = sorted({w for _, query in queries for w in re.findall(text.TOKEN_PATTERN, query.lower())})
+    index = cut_lineage(text.build_index(_docs(spark, base_dir), terms=words))
     return text.search(index, text.query_table(spark, queries))
 
 

@@ -60,12 +60,15 @@ def ensemble_average(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_saved_model(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """Fit and save a softmax model, reload it from the folder and score all points."""
+    """Fit and save a softmax model, reload it from its folder, score all points
+    and write the scores beside it."""
     pts, train, _ = _points(spark, base_dir)
-    path = folder or os.path.join(output_path(spark, "score_saved_model", base_dir), "model")
+    root = folder or output_path(spark, "score_saved_model", base_dir)
+    path, scores = os.path.join(root, "model"), os.path.join(root, "scores")
     vx.fit_softmax(train).write().overwrite().save(path)
     model = LogisticRegressionModel.load(path)
-    return vx.score_probabilities(model, pts)
+    vx.score_probabilities(model, pts).write.mode("overwrite").parquet(scores)
+    return spark.read.parquet(scores)
 
 
 def positional_split(spark: SparkSession, base_dir: str, train_fraction: float = 0.8) -> DataFrame:

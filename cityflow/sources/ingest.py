@@ -56,7 +56,7 @@ def parse_reading_lines(lines: DataFrame) -> DataFrame:
     Adds ``reason``: NULL for a valid line, otherwise why it was rejected.
     Empty fields other than the time become NULL and are allowed.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     parts = F.split(text, ";", -1)
     df = lines.withColumn("_f", parts)
 

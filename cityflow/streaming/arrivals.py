@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cityflow.operators import bus
+from cityflow.sources.bus import feed_date, seconds_of_day
+from cityflow.sources.ingest import path_exists
 
 TIME_COL = "received_at"
 
@@ -96,6 +98,40 @@ def window_counts_dropping_late(stream: DataFrame, every: str = "1 day",
     return arrival_counts(stream, every, delay)
 
 
+def run_late_counts(stream: DataFrame, sink: str, checkpoint: str):
+    """Count each batch's rows per day of their query time, those on time and
+    those too late.
+
+    A row is late when its day had ended by the greatest time in any earlier
+    batch.  Spark's own watermark drops late rows without saying how many, so
+    every batch writes its counts and its greatest time; a replayed batch
+    overwrites its own and looks only at those before it.
+    """
+    day = 86400
+    time = F.unix_date(feed_date("date")).cast("long") * day + seconds_of_day("query_time")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark, reached = batch.sparkSession, None
+        if path_exists(spark, sink):
+            reached = spark.read.parquet(sink).where(F.col("batch_id") < batch_id).agg(F.max("latest")).first()[0]
+        late = F.col("start") + day <= reached if reached is not None else F.lit(False)
+        (batch.select(time.alias("time")).where("time is not null")
+         .withColumn("start", F.floor(F.col("time") / day) * day).groupBy("start")
+         .agg(F.count_if(~late).alias("n_counted"), F.count_if(late).alias("n_dropped"), F.max("time").alias("latest"))
+         .write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}")))
+
+    return (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def late_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """Totals of :func:`run_late_counts` per day."""
+    totals = spark.read.parquet(sink).groupBy("start").agg(
+        F.sum("n_counted").alias("n_counted"), F.sum("n_dropped").alias("n_dropped"))
+    return totals.select(F.timestamp_seconds("start").alias("window_start"),
+                         F.timestamp_seconds(F.col("start") + 86400).alias("window_end"), "n_counted", "n_dropped")
+
+
 # ------------------------------------------------------------------- sinks
 
 def run_changelog(query: DataFrame, sink: str, checkpoint: str,

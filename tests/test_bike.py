@@ -1,6 +1,7 @@
 import pytest
 
 from cityflow.operators import bike
+from cityflow.plans import bike_jobs
 from cityflow.sources.tables import table
 from oracle import assert_same
 
@@ -65,3 +66,15 @@ def test_empty_input_keeps_schema(spark):
     for q, _ in CASES:
         out = q(df)
         assert out.count() in (0, 1)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_daily_report_after_a_day_is_run_again(spark, data_root, scratch, which):
+    d = f"{data_root}/{which}"
+    assert_same(bike_jobs.bike_daily_report(spark, d, target=scratch), d, bike.DAILY_REPORT_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_forecast_error_matches_sql(spark, data_root, scratch, which):
+    d = f"{data_root}/{which}"
+    assert_same(bike_jobs.bike_level_forecast(spark, d, target=f"{scratch}/forecast"), d, bike.LEVEL_FORECAST_SQL)

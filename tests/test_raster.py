@@ -161,3 +161,27 @@ def test_matches_sql(spark, data_root, job, sql, which):
     from oracle import assert_same
     d = f"{data_root}/{which}"
     assert_same(job(spark, d), d, sql)
+
+
+def test_oriented_keypoints_match_numpy(spark):
+    rng = np.random.default_rng(3)
+    r, c = np.mgrid[:24, :20]
+    img = np.round(60 + 150 * np.exp(-((r - 9) ** 2 + (c - 8) ** 2) / 14) + 90 * np.exp(-((r - 17) ** 2 + (c - 14) ** 2) / 5)
+                   + rng.integers(0, 12, r.shape)).astype(int)
+    got = {(x.r, x.c, x.level): x.orientation for x in rs.oriented_keypoints(_cells(spark, [img])).collect()}
+    space = rs.scale_space(_cells(spark, [img])).toPandas()
+    points = rs.scale_space_extrema(rs.scale_space(_cells(spark, [img]))).collect()
+    assert points and {(p.r, p.c, p.level) for p in points} == set(got)
+    for p in points:
+        blur = space[space.level == p.level].pivot(index="r", columns="c", values="blurred").to_numpy()
+        edge = np.pad(blur, 1, mode="reflect")
+        gx, gy = edge[1:-1, 2:] - edge[1:-1, :-2], edge[2:, 1:-1] - edge[:-2, 1:-1]
+        sigma, bins = 2 ** (p.level / 2), np.zeros(36)
+        steps = [int(np.ceil(1.5 * i * sigma)) for i in range(-3, 4)]
+        for dr in steps:
+            for dc in steps:
+                y, x = p.r + dr, p.c + dc
+                if 0 <= y < 24 and 0 <= x < 20:
+                    angle = np.degrees(np.arctan2(gy[y, x], gx[y, x])) % 360
+                    bins[int(angle // 10) % 36] += np.hypot(gx[y, x], gy[y, x]) * np.exp(-2 * (dr ** 2 + dc ** 2) / (9 * sigma ** 2))
+        assert got[p.r, p.c, p.level] == 10 * bins.argmax()

@@ -88,3 +88,12 @@ def test_value_iteration_known_grid(spark):
     rew = spark.createDataFrame([(str(s), terminals.get(s, -0.04)) for s in states], "state string, R double")
     vals = {r["state"]: r["value"] for r in ep.value_iteration(model, rew, 0.9, 0.01).collect()}
     assert abs(vals[str((0, 0))] - 0.295435) < 1e-3 and abs(vals[str((2, 2))] - 0.795361) < 1e-3
+
+
+@pytest.mark.parametrize("size", [1, 2, 5])
+def test_tracking_known_answer(spark, size):
+    seq = spark.createDataFrame([("A", t // size, t + 1, None, t % 2 == 0) for t in range(5)],
+                                "entity string, chunk long, t long, ts timestamp, obs boolean")
+    got = sq.hmm_tracking(seq).orderBy("t").collect()
+    assert [round(r.p_now, 4) for r in got] == [0.8182, 0.1738, 0.7251, 0.1525, 0.7177]
+    assert [r.p_lagged and round(r.p_lagged, 4) for r in got] == [0.7251, 0.2259, 0.6072, None, None]
