@@ -1,11 +1,10 @@
 """Mix document sources to target weights, counted in words.
 
-Each source gets a target number of words.  Whole passes over the source fill
-as much of it as they can.  The rest is a subset-sum problem over the source's
-document lengths: documents are counted by exact length, every length gives
-its proportional share, and a bounded knapsack over the lengths fills what is
-left, nearly always to the exact word.  Only then are documents drawn, by a
-seeded order within each length.
+Each source gets a target number of words.  Filling it is a subset-sum problem
+over the source's document lengths: documents are counted by exact length,
+every length gives its proportional share, repeats included, and a bounded
+knapsack over the lengths fills what is left, nearly always to the exact word.
+Only then are documents drawn, by a seeded order within each length.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from cityflow.operators.ordering import rank_rows
 from cityflow.session import cut_lineage, ship_package
 from cityflow.sources.tables import table
 
-#: The knapsack solves budgets up to this many words; larger lengths are first taken greedily.
+#: The knapsack solves budgets up to this many words; more than that is first drawn by length.
 KNAPSACK_WORDS = 1 << 18
 SLOT_BITS = 12
 
@@ -52,43 +51,69 @@ def source_targets(sources: DataFrame, most_repeats: int = 3) -> DataFrame:
         share = (total - taken) / weight
 
 
-def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take so that their words come as
-    near below ``budget`` as the knapsack can bring them."""
-    total = int((sizes * counts).sum())
-    if budget >= total:
-        return counts.copy()
-    exact = counts * (budget / total)
-    take = np.minimum(np.floor(exact).astype(np.int64), counts)
-    rest = budget - int((take * sizes).sum())
-    order = np.argsort(take - exact, kind="stable")
-    order = order[take[order] < counts[order]]
-    more = order[np.cumsum(sizes[order]) <= rest]
-    take[more] += 1
+def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, most_repeats: int = 1, seed: int = 11) -> np.ndarray:
+    """How many documents of each length to take, repeats counted, so that
+    their words come as near below ``budget`` as the knapsack can bring them.
+
+    Every length first gets its proportional share, rounded down.  What is left
+    goes to lengths in seeded order, so long documents are as likely as short
+    ones.  No document is taken two times more than another, unless only that
+    comes nearer to the budget.
+    """
+    ratio = budget / int((sizes * counts).sum())
+    if ratio >= most_repeats:
+        return counts * most_repeats
+    random = np.random.default_rng(seed)
+    order = random.permutation(len(sizes))
+    exact = counts * ratio
+    take = np.floor(exact).astype(np.int64)
     rest = budget - int((take * sizes).sum())
-    for i in np.argsort(-sizes, kind="stable"):
+    drawn = order[random.random(len(sizes)) < (exact - take)[order]]
+    drawn = drawn[np.cumsum(sizes[drawn]) <= rest - KNAPSACK_WORDS]
+    take[drawn] += 1
+    rest -= int(sizes[drawn].sum())
+    even = counts * int(np.ceil(ratio))
+    for i in order:
         if rest <= KNAPSACK_WORDS:
             break
-        n = min(int(counts[i] - take[i]), rest // int(sizes[i]))
+        wanted = min(-((KNAPSACK_WORDS - rest) // int(sizes[i])), rest // int(sizes[i]))
+        n = min(int(even[i] - take[i]), wanted)
         take[i] += n
         rest -= n * int(sizes[i])
-    goal = min(rest, KNAPSACK_WORDS)
+    # The evenest way first; freer ones only if words are still missing.
+    none, most = np.zeros_like(take), counts * most_repeats
+    best = none
+    for base, limit in ((take, even), (take, most), (none, most)):
+        left = budget - int((base * sizes).sum())
+        if left <= KNAPSACK_WORDS or base is take:
+            found = base + _knapsack(sizes, limit - base, left, order)
+            best = max(best, found, key=lambda t: int((t * sizes).sum()))
+        if int((best * sizes).sum()) == budget:
+            break
+    return best
+
+
+def _knapsack(sizes: np.ndarray, room: np.ndarray, budget: int, order: np.ndarray) -> np.ndarray:
+    """Up to ``room`` documents of each length with the most words that fit
+    ``budget``, found by trying the lengths in ``order``."""
+    goal = min(budget, KNAPSACK_WORDS)
     reached = np.zeros(goal + 1, dtype=bool)
     reached[0] = True
     came = np.zeros(goal + 1, dtype=np.int64)
     pieces = []
-    for i in np.flatnonzero((take < counts) & (sizes <= goal)):
-        left, n = int(counts[i] - take[i]), 1
-        while left > 0 and n * sizes[i] <= goal and not reached[goal]:
+    for i in order[(room[order] > 0) & (sizes[order] <= goal)]:
+        if reached[goal]:
+            break
+        left, n = int(room[i]), 1
+        while left and min(n, left) * sizes[i] <= goal:
             n = min(n, left)
             step = n * int(sizes[i])
-            if step > goal:
-                break
             new = np.flatnonzero(reached[:goal + 1 - step] & ~reached[step:]) + step
             came[new] = len(pieces)
             reached[new] = True
             pieces.append((i, n, step))
             left, n = left - n, 2 * n
+    take = np.zeros(len(sizes), dtype=np.int64)
     at = int(np.flatnonzero(reached)[-1])
     while at:
         i, n, step = pieces[came[at]]
@@ -97,13 +122,13 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
     return take
 
 
-def _plan(group: pd.DataFrame) -> pd.DataFrame:
-    group = group.sort_values("size")
-    sizes, counts = group["size"].to_numpy(np.int64), group["n"].to_numpy(np.int64)
-    total, target = int((sizes * counts).sum()), float(group["target"].iloc[0])
-    passes = int(target // total)
-    return group.assign(passes=passes, take=fit_budget(sizes, counts, round(target - passes * total)))[
-        ["source", "size", "n", "passes", "take"]]
+def _plan(most_repeats: int, seed: int):
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("size")
+        sizes, counts = group["size"].to_numpy(np.int64), group["n"].to_numpy(np.int64)
+        copies = fit_budget(sizes, counts, round(float(group["target"].iloc[0])), most_repeats, seed)
+        return group.assign(passes=copies // counts, take=copies % counts)[["source", "size", "n", "passes", "take"]]
+    return run
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, id_column: str = "doc_id",
@@ -139,7 +164,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, id_column: st
     counted = rows.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n"))
     kind = rows.schema["source"].dataType.simpleString()
     plan = cut_lineage(counted.join(targets, same_source).groupBy("source").applyInPandas(
-        _plan, f"source {kind}, size long, n long, passes long, take long"))
+        _plan(most_repeats, seed), f"source {kind}, size long, n long, passes long, take long"))
 
     drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc", "digest")).withColumn(
         "slot", F.shiftrightunsigned("draw", 64 - SLOT_BITS))

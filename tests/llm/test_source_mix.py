@@ -19,6 +19,22 @@ def test_budget_is_met_like_brute_force():
         assert left >= 0 and not ((take < counts) & (sizes <= left)).any()
 
 
+def test_budget_needs_the_long_document():
+    sizes, counts = np.array([10, 20, 3000]), np.array([40, 30, 1])
+    assert fit_budget(sizes, counts, 3500) @ sizes == 3500
+    assert fit_budget(sizes, counts, 6500, most_repeats=3) @ sizes == 6500
+
+
+def test_large_budget_takes_long_and_short_documents_alike():
+    sizes = np.arange(1, 20_001)
+    counts = np.where(sizes < 200, 500, 1)
+    total = int(sizes @ counts)
+    for ratio in (0.3, 1.6, 2.9):
+        take = fit_budget(sizes, counts, round(total * ratio), most_repeats=3)
+        assert take @ sizes == round(total * ratio) and (take <= 3 * counts).all()
+        assert (take[sizes > 10_000].mean() / ratio) == pytest.approx(1, abs=0.03)
+
+
 def expected_targets(sizes, weights, most):
     total, capped = sum(sizes.values()), set()
     while True:
