@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityflow.operators import census, learners as lr
+from cityflow.operators.boosting import Setting, validated_accuracies
 from cityflow.operators.ordering import rank_rows
 from cityflow.plans import census_jobs
 from cityflow.session import output_path
@@ -95,28 +95,30 @@ def income_model_league(spark: SparkSession, base_dir: str, k: int = 10) -> Data
 GRID = [(s, r, d) for s in (0.05, 0.15) for r in (100, 500) for d in (2, 3)]
 
 
-def grid_search(train: DataFrame, k: int = 6, grid=GRID, workers: int = 4) -> DataFrame:
-    """Cross-validated boosted-tree grid; fits run concurrently as separate
-    Spark jobs.  ``best`` marks the first row with the top mean accuracy."""
-    spark = train.sparkSession
-    folded = _folded(train, k).cache()
+#: Learning rates of the short search: 100 rounds of depth 3 each.
+STEP_GRID = [(s, 100, 3) for s in (0.15, 0.1, 0.05, 0.01, 0.005, 0.001)]
+
 
-    def run(combo):
-        step, rounds, depth = combo
-        accs = []
-        for f in range(k):
-            tr = folded.where(F.col("fold") != f)
-            va = folded.where(F.col("fold") == f)
-            accs.append(lr.accuracy(lr.fit_boosted_trees(tr, step, rounds, depth).score(va), va))
-        return sum(accs) / len(accs)
-
-    with ThreadPoolExecutor(workers) as pool:
-        means = list(pool.map(run, grid))
-    top = max(means)
-    best_i = means.index(top)
+def grid_search(train: DataFrame, k: int = 6, grid=GRID) -> DataFrame:
+    """Cross-validated boosted-tree grid; all its models grow together.
+    ``best`` marks the first row with the top mean accuracy."""
+    settings = [Setting(step, depth, f) for step, depth in dict.fromkeys((s, d) for s, _, d in grid) for f in range(k)]
+    found = validated_accuracies(_folded(train, k), settings, sorted({r for _, r, _ in grid}))
+    means = []
+    for step, rounds, depth in grid:
+        accs = [found[key] for f in range(k) if (key := (Setting(step, depth, f), rounds)) in found]
+        means.append(sum(accs) / len(accs))
+    best_i = means.index(max(means))
     rows = [(float(s), int(r), int(d), float(m), i == best_i)
             for i, ((s, r, d), m) in enumerate(zip(grid, means))]
-    return spark.createDataFrame(rows, "step double, rounds int, depth int, mean_valid_acc double, best boolean")
+    return train.sparkSession.createDataFrame(
+        rows, "step double, rounds int, depth int, mean_valid_acc double, best boolean")
+
+
+def income_step_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The learning rate at which boosted trees predict incomes best."""
+    train, _, _ = _split(spark, base_dir)
+    return grid_search(train, grid=STEP_GRID).select("step", "mean_valid_acc", "best")
 
 
 def income_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:

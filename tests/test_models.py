@@ -67,7 +67,7 @@ def test_selection_jobs(spark, sf_dir):
 
 def test_small_grid(split):
     train, _, _ = split
-    g = model_jobs.grid_search(train, k=2, grid=[(0.1, 5, 2), (0.1, 10, 2)], workers=2).collect()
+    g = model_jobs.grid_search(train, k=2, grid=[(0.1, 5, 2), (0.1, 10, 2)]).collect()
     assert sum(r["best"] for r in g) == 1
 
 
