@@ -32,14 +32,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cityflow.llm.words import IS_SPACE, slices, text_buffer
+from cityflow.llm.words import IS_SPACE, piece_hashes, slices, text_buffer
 from cityflow.session import checkpoint_dir, ship_package
 from cityflow.sources.tables import table
 
 BATCH_BYTES = 4 << 20
-MOST_SYMBOLS = 1 << 16
+NEW_SYMBOLS = 15_000
 LEAST_PAIRS = 24
-PAIRS_PER_PASS = 2048
+PAIRS_PER_PASS = 4096
 _REMEMBERED_PIECES = 1 << 20
 _JOINED = 256
 
@@ -52,10 +52,10 @@ def _encoder(definition: str) -> "PieceEncoder":
 class PieceEncoder:
     """Encodes texts piece by piece and remembers the ids of each piece.
 
-    A byte-level tokenizer without normaliser never joins text across a single
-    space between two visible characters.  Texts are cut there, so a word is
-    encoded once per task and not once per occurrence.  Texts for any other
-    tokenizer stay whole.
+    A byte-level tokenizer without normaliser never joins text across certain
+    places, such as the end of a word.  Texts are cut there, so a word is
+    encoded once per task and not once per occurrence.  Pieces are told apart
+    by 64-bit hashes.  Texts for any other tokenizer stay whole.
     """
 
     def __init__(self, definition: str):
@@ -71,79 +71,101 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        #: Ascending hashes; piece i has ``ids[begins[i]:begins[i] + sizes[i]]``.
+        self.known = np.zeros(0, dtype=np.uint64)
+        self.begins = self.sizes = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.uint32)
-        self.bounds = np.zeros(1, dtype=np.int64)
 
     def _encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)]
         return (np.fromiter(itertools.chain.from_iterable(encoded), dtype=np.uint32),
                 np.array([len(e) for e in encoded], dtype=np.int64))
 
-    def _learn(self, pieces: list[bytes]) -> np.ndarray:
-        if len(self.known) > _REMEMBERED_PIECES:
-            self._forget()
-        known = self.known
-        new = [p for p in pieces if p not in known]
-        if new:
-            plain = [p for p in new if _is_plain(p)] if self.cuts else []
-            joined = [b"".join(plain[i:i + _JOINED]) for i in range(0, len(plain), _JOINED)]
-            ids = self._encode(joined)[0]
-            sizes = np.diff(np.append(np.flatnonzero(self.spaced[ids]), len(ids)))
-            held = set(plain)
-            others = [p for p in new if p not in held]
-            more, more_sizes = self._encode(others)
-            for p in itertools.chain(plain, others):
-                known[p] = len(known)
-            self.ids = np.concatenate([self.ids, ids, more])
-            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.concatenate([sizes, more_sizes]))])
-        return np.array([known[p] for p in pieces], dtype=np.int64)
+    def _learn(self, hashes: np.ndarray, data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> None:
+        plain = _are_plain(data, begins, ends) if self.cuts else np.zeros(len(begins), dtype=bool)
+        order = np.argsort(~plain, kind="stable")
+        hashes, begins, ends, n = hashes[order], begins[order], ends[order], int(plain.sum())
+        stretch = np.cumsum(ends[:n] - begins[:n])
+        at = np.repeat(begins[:n] - stretch + ends[:n] - begins[:n], ends[:n] - begins[:n]) + np.arange(stretch[-1] if n else 0)
+        text, marks = data[at].tobytes(), [0, *stretch[_JOINED - 1::_JOINED].tolist(), len(at)]
+        ids = self._encode([text[a:b] for a, b in zip(marks, marks[1:])])[0]
+        sizes = np.diff(np.append(np.flatnonzero(self.spaced[ids]), len(ids)))
+        more, more_sizes = self._encode([data[a:b].tobytes() for a, b in zip(begins[n:].tolist(), ends[n:].tolist())])
+        sizes = np.concatenate([sizes, more_sizes])
+        starts = len(self.ids) + np.cumsum(sizes) - sizes
+        self.ids = np.concatenate([self.ids, ids, more])
+        known = np.concatenate([self.known, hashes])
+        order = np.argsort(known, kind="stable")
+        self.known = known[order]
+        self.begins, self.sizes = np.concatenate([self.begins, starts])[order], np.concatenate([self.sizes, sizes])[order]
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the number of ids of each text."""
         data, offsets = text_buffer(column)
-        begins = offsets[:-1]
+        if not len(data):
+            return self.ids[:0], np.zeros(len(column), dtype=np.int64)
         cut = np.zeros(len(data) + 1, dtype=bool)
-        cut[begins] = True
-        if self.cuts and len(data) > 2:
+        cut[offsets] = True
+        if self.cuts:
             cut[_safe_cuts(data)] = True
-        begins = np.flatnonzero(cut[:-1])
-        bounds = np.append(begins, len(data)).astype(np.int64)
-        if not len(begins):
-            return self.ids[:0], np.zeros(len(column), dtype=np.int64)
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(begins), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))]
-                                       ).dictionary_encode()
-        piece = self._learn(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
-        size = self.bounds[piece + 1] - self.bounds[piece]
+        bounds = np.flatnonzero(cut)
+        pieces, first, piece = np.unique(piece_hashes(data, bounds), return_index=True, return_inverse=True)
+        if len(self.known) > _REMEMBERED_PIECES:
+            self._forget()
+        new = ~np.isin(pieces, self.known, assume_unique=True)
+        if new.any():
+            self._learn(pieces[new], data, bounds[first[new]], bounds[first[new] + 1])
+        place = np.searchsorted(self.known, pieces)[piece]
+        size = self.sizes[place]
         total = np.concatenate(([0], np.cumsum(size)))
-        ids = self.ids[np.repeat(self.bounds[piece] - total[:-1], size) + np.arange(total[-1])]
-        return ids, np.diff(total[np.searchsorted(begins, offsets)])
+        ids = self.ids[np.repeat(self.begins[place] - total[:-1], size) + np.arange(total[-1])]
+        return ids, np.diff(total[np.searchsorted(bounds, offsets)])
 
 
-def _is_plain(piece: bytes) -> bool:
-    """A space and then visible characters to the end, with no other space.
+def _white_end(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether a character that ends at each place may be white space."""
+    last, third = data[at], data[np.maximum(at - 2, 0)]
+    return (last <= 32) | (last >= 0x80) & ((data[np.maximum(at - 1, 0)] == 0xC2) | (third >= 0xE1) & (third <= 0xE3))
 
-    Such pieces are encoded many at a time: in the ids of the joined text each
-    begins with its only token that begins with a space.
+
+def _are_plain(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Pieces of one space and then visible characters to the end.
+
+    They are encoded many at a time: in the ids of the joined text each begins
+    with its only token that begins with a space.
     """
-    return (piece[0] == 32 and piece.count(32) == 1 and len(piece) > 1 and piece[-1] > 32
-            and (piece[-1] < 0x80 or piece[-2] != 0xC2 and not 0xE1 <= piece[-3] <= 0xE3))
+    spaces = np.concatenate(([0], np.cumsum(data == 32)))
+    return (data[begins] == 32) & (spaces[ends] - spaces[begins] == 1) & (ends - begins > 1) & ~_white_end(data, ends - 1)
+
+
+_LETTER = np.array([chr(b).isascii() and chr(b).isalpha() for b in range(256)])
+#: All but the apostrophe, which may begin a word's ending.
+_MARK = np.array([33 <= b < 127 and not chr(b).isalnum() and b != 39 for b in range(256)])
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Single spaces with a visible character on both sides.
+    """Places that no token spans whatever surrounds them.
 
-    Before the space, any character whose last bytes could end a Unicode white
-    space is left uncut.
+    These are the places before white space that follows a visible character,
+    before a mark that follows a letter, and after a line end that stands
+    alone between visible characters.
     """
-    at = np.flatnonzero(data[1:-1] == 32) + 1
-    before = data[at - 1]
-    third = data[np.maximum(at - 3, 0)]
-    odd = (before >= 0x80) & ((data[np.maximum(at - 2, 0)] == 0xC2) | ((third >= 0xE1) & (third <= 0xE3)))
-    return at[~IS_SPACE[before] & (before > 32) & ~IS_SPACE[data[at + 1]] & ~odd]
+    before, after = data[:-1], data[1:]
+    spaces = np.flatnonzero(IS_SPACE[after]) + 1
+    spaces = spaces[~_white_end(data, spaces - 1)]
+    latin = np.zeros(len(before), dtype=bool)
+    latin[1:] = (before[:-1] == 0xC3) & (before[1:] != 0x97) & (before[1:] != 0xB7)
+    marks = np.flatnonzero(_MARK[after] & (_LETTER[before] | latin)) + 1
+    lines = spaces[data[spaces] == 10] + 1
+    lines = lines[lines < len(data)]
+    follows = data[lines]
+    lines = lines[(follows > 32) & (follows != 0xC2) & ((follows < 0xE1) | (follows > 0xE3))]
+    return np.concatenate([spaces, marks, lines])
 
 
 def _slot(codes: np.ndarray) -> np.ndarray:
+    if codes.dtype == np.uint64:
+        return (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
     return (codes * np.uint32(0x9E3779B1)) >> np.uint32(12)
 
 
@@ -151,15 +173,17 @@ def compress_ids(ids: np.ndarray, first_new: int) -> tuple[np.ndarray, np.ndarra
     """Re-Pair: the symbols, the pairs behind the new ones and their lengths.
 
     Each pass counts all neighbouring pairs, names the most frequent ones and
-    replaces them from left to right.  Symbols stay below ``MOST_SYMBOLS``; a
-    vocabulary as large as that is stored as it is.
+    replaces them from left to right, until no pair is frequent or there are
+    ``NEW_SYMBOLS`` new symbols.
     """
     symbols = ids.astype(np.uint32)
     pairs, lengths = np.zeros((0, 2), dtype=np.uint32), np.zeros(0, dtype=np.uint32)
-    room = max(0, MOST_SYMBOLS - first_new)
+    room = NEW_SYMBOLS
+    # Two symbols make one code.  Codes of 32 bits sort fastest, but hold small vocabularies only.
+    kind, half = (np.uint32, 16) if first_new + room <= 1 << 16 else (np.uint64, 32)
+    half, low = kind(half), kind((1 << half) - 1)
     while room and len(symbols) > LEAST_PAIRS:
-        # Two 16-bit symbols make one 32-bit code, which sorts fastest.
-        codes = symbols[:-1] << np.uint32(16) | symbols[1:]
+        codes = symbols[:-1].astype(kind) << half | symbols[1:]
         ordered = np.sort(codes)
         edges = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1], [True])))
         counts = np.diff(edges)
@@ -180,19 +204,16 @@ def compress_ids(ids: np.ndarray, first_new: int) -> tuple[np.ndarray, np.ndarra
         new_run = np.concatenate(([True], np.diff(hit) != 1))
         start = np.flatnonzero(new_run)[np.cumsum(new_run) - 1]
         hit = hit[(np.arange(len(hit)) - start) % 2 == 0]
-        old = symbols
         symbols = symbols.copy()
         symbols[hit] = first_new + len(pairs) + number[hit]
         stays = np.ones(len(symbols), dtype=bool)
         stays[hit + 1] = False
         symbols = symbols[stays]
-        made = np.stack([chosen >> np.uint32(16), chosen & np.uint32(0xFFFF)], axis=1)
+        made = np.stack([chosen >> half, chosen & low], axis=1).astype(np.uint32)
         size = np.concatenate([np.ones(first_new, dtype=np.uint32), lengths])
         lengths = np.concatenate([lengths, size[made].sum(axis=1, dtype=np.uint32)])
         pairs = np.concatenate([pairs, made])
         room -= len(chosen)
-        if len(symbols) > 0.98 * len(old):
-            break
     return symbols, pairs, lengths
 
 

@@ -27,7 +27,7 @@ IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _WEIGHTS = np.random.default_rng(20250611).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
-_STEP = 1 << 22
+_STEP = 1 << 17
 
 
 class Words(NamedTuple):
@@ -105,15 +105,24 @@ def word_hashes(words: Words, fold_case: bool = False) -> np.ndarray:
     if fold_case:
         weights[65:91] = weights[97:123]
     weights[IS_SPACE] = 0
-    out = np.empty(len(words.starts), dtype=np.uint64)
+    return _hashes(words.data, words.starts, words.ends, weights)
+
+
+def piece_hashes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch between two bounds, white space included."""
+    return _hashes(data, bounds[:-1], bounds[1:], _WEIGHTS)
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    out = np.empty(len(starts), dtype=np.uint64)
     lo = 0
     while lo < len(out):
-        begin = words.starts[lo]
-        hi = max(lo + 1, int(np.searchsorted(words.ends, begin + _STEP, side="right")))
-        end = words.ends[hi - 1]
-        terms = weights[words.data[begin:end]]
+        begin = starts[lo]
+        hi = max(lo + 1, int(np.searchsorted(ends, begin + _STEP, side="right")))
+        end = ends[hi - 1]
+        terms = weights[data[begin:end]]
         terms *= _powers(_BASE, end - begin)[:end - begin]
-        at = words.starts[lo:hi] - begin
+        at = starts[lo:hi] - begin
         out[lo:hi] = np.add.reduceat(terms, at) * _powers(_BASE_INVERSE, end - begin)[at]
         lo = hi
     return mix(out)

@@ -51,3 +51,11 @@ def test_empty_table(spark, scratch):
     write_token_shards(spark.createDataFrame([], "doc_id long, text string"), path,
                        os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
     assert read_token_shards(spark, path).count() == 0
+
+
+def test_large_vocabularies_are_compressed_too():
+    rnd = np.random.default_rng(2)
+    ids = np.tile(rnd.integers(60_000, 250_000, 40), 300).astype(np.uint32)
+    symbols, pairs, lengths = compress_ids(ids, 250_000)
+    assert len(symbols) + 2 * len(pairs) < len(ids) / 20
+    assert (expand_ids(symbols, pairs, lengths, 250_000) == ids).all()
