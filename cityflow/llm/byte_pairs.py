@@ -21,7 +21,6 @@ import re
 import sys
 import tempfile
 import unicodedata
-from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -32,8 +31,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from cityflow.llm.words import slices, text_buffer
-from cityflow.session import ship_package
+from cityflow.llm.pieces import PieceMemory, gather, piece_bounds, places, safe_cuts
+from cityflow.llm.words import piece_hashes, slices, text_buffer
+from cityflow.session import cut_lineage, ship_package
 from cityflow.sources.tables import table
 
 LEXICON_WORDS = 1 << 16
@@ -87,13 +87,6 @@ def _bounds(sizes) -> np.ndarray:
     return out
 
 
-def _gather(data: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The stretches of ``rows`` one after the other, and their sizes."""
-    sizes = bounds[rows + 1] - bounds[rows]
-    ends = np.cumsum(sizes)
-    return data[np.repeat(bounds[rows] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)], sizes
-
-
 def _byte_letters() -> dict[str, int]:
     """Byte-level vocabularies write each byte as one visible character:
     visible Latin-1 characters as they are, the others from U+0100 on."""
@@ -238,57 +231,23 @@ def merge_long(codec: Codec, symbols: np.ndarray) -> np.ndarray:
     return np.array([i for i in ids if i >= 0], dtype=np.int64)
 
 
-def _encode_words(codec: Codec, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of each word from the lexicon or by merging, and their bounds."""
-    number = find_words(codec, data, bounds)
-    new = np.flatnonzero(number < 0)
-    letters, sizes = _gather(data, bounds, new)
-    merged, merged_bounds = merge_words(codec, letters, _bounds(sizes))
-    place = number.copy()
-    place[new] = len(codec.word_bounds) - 1 + np.arange(len(new))
-    ids, sizes = _gather(np.concatenate([codec.word_ids, merged]),
-                         np.concatenate([codec.word_bounds, codec.word_bounds[-1] + merged_bounds[1:]]), place)
-    return ids, _bounds(sizes)
-
-
-def add_lexicon(codec: Codec, words: list[str], added: dict[str, int]) -> Codec:
-    """Compile the words, and the added tokens with their own ids."""
-    held = sorted({w.encode() for w in words} | {t.encode() for t in added})
-    edges, targets, adds, final = build_transducer(held)
-    own = {t.encode(): i for t, i in added.items()}
-    data = np.frombuffer(b"".join(held), dtype=np.uint8)
-    ids, bounds = merge_words(codec, data, _bounds([len(w) for w in held]))
-    lists = [[own[w]] if w in own else ids[a:b].tolist() for w, a, b in zip(held, bounds, bounds[1:])]
-    return codec._replace(edges=edges, targets=targets, adds=adds, final=final,
-                          word_ids=np.array([*itertools.chain.from_iterable(lists)], dtype=np.int64),
-                          word_bounds=_bounds([len(i) for i in lists]))
-
-
 class Splitter:
-    """Cuts texts into the words that are encoded on their own.
+    """Cuts texts into the words that are merged on their own.
 
-    Added tokens are words as a whole.  ``regex`` and the tokenizer may follow
-    different editions of Unicode, so a text with characters that Python
-    doesn't know yet is cut by the tokenizer itself.
+    ``regex`` and the tokenizer may follow different editions of Unicode, so a
+    text with characters that Python doesn't know yet is cut by the tokenizer
+    itself.
     """
 
     def __init__(self, definition: str):
         self.cut = Tokenizer.from_str(definition).pre_tokenizer.pre_tokenize_str
-        added = [t["content"] for t in json.loads(definition)["added_tokens"]]
-        self.added = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self.unknown = re.compile(_unassigned())
 
-    def _plain(self, text: str) -> list[str]:
+    def words(self, text: str) -> list[str]:
         if text.isascii() or not self.unknown.search(text):
             return SPLIT.findall(text)
         return [text[a:b] for _, (a, b) in self.cut(text)]
 
-    def words(self, text: str) -> list[str]:
-        parts = self.added.split(text) if self.added else [text]
-        if len(parts) == 1:
-            return self._plain(text)
-        return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else self._plain(part))]
-
 
 def _unassigned() -> str:
     """A character class of all code points without a category."""
@@ -297,42 +256,105 @@ def _unassigned() -> str:
     return "[" + "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in edges.tolist()) + "]"
 
 
-@functools.lru_cache(maxsize=1)
-def _splitter(definition: str) -> Splitter:
-    return Splitter(definition)
+class Encoder:
+    """Encodes texts with a codec.  Added tokens are pieces as a whole, and the
+    lexicon holds their ids."""
+
+    def __init__(self, definition: str, codec: Codec):
+        self.codec, self.splitter = codec, Splitter(definition)
+        added = sorted((t["content"].encode() for t in json.loads(definition)["added_tokens"]), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, added)) if added else b"(?!)")
+        self.encode = PieceMemory(self.cut, self.encode_pieces).encode
+
+    def cut(self, marks: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> None:
+        marks[safe_cuts(data)] = True
+        for found in self.added.finditer(data.tobytes()):
+            a, b = found.span()
+            if np.searchsorted(offsets, a, side="right") == np.searchsorted(offsets, b):  # within one text
+                marks[a:b] = False
+                marks[[a, b]] = True
+
+    def encode_pieces(self, data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of pieces from the lexicon, or else by merging their words."""
+        lexicon = self.codec.word_bounds
+        number = find_words(self.codec, gather(data, begins, ends - begins), _bounds(ends - begins))
+        known = number >= 0
+        sizes = np.empty(len(begins), dtype=np.int64)
+        sizes[known] = np.diff(lexicon)[number[known]]
+        found = gather(self.codec.word_ids, lexicon[number[known]], sizes[known])
+        pieces = [self.splitter.words(data[a:b].tobytes().decode()) for a, b in zip(begins[~known].tolist(), ends[~known].tolist())]
+        words = [w.encode() for piece in pieces for w in piece]
+        merged, bounds = merge_words(self.codec, np.frombuffer(b"".join(words), dtype=np.uint8), _bounds([len(w) for w in words]))
+        sizes[~known] = np.diff(bounds[_bounds([len(piece) for piece in pieces])])
+        return np.concatenate([found, merged]), places(sizes, known), sizes
+
+
+def add_lexicon(definition: str, words: list[str]) -> Codec:
+    """The tokenizer's codec with a lexicon of these words and its added tokens."""
+    codec = read_merges(definition)
+    own = {t["content"].encode(): [t["id"]] for t in json.loads(definition)["added_tokens"]}
+    held = sorted({w.encode() for w in words} | set(own))
+    edges, targets, adds, final = build_transducer(held)
+    ids, begins, sizes = Encoder(definition, codec).encode_pieces(
+        np.frombuffer(b"".join(held), dtype=np.uint8), *(_bounds([len(w) for w in held])[i:len(held) + i] for i in (0, 1)))
+    lists = [own.get(w) or ids[a:a + n].tolist() for w, a, n in zip(held, begins, sizes)]
+    return codec._replace(edges=edges, targets=targets, adds=adds, final=final,
+                          word_ids=np.array([*itertools.chain.from_iterable(lists)], dtype=np.int64),
+                          word_bounds=_bounds([len(i) for i in lists]))
 
 
-def _texts(batches):
-    for batch in batches:
-        for part in slices(batch, "text", BATCH_BYTES):
-            yield part, [t or "" for t in part.column("text").to_pylist()]
+@functools.lru_cache(maxsize=1)
+def _encoder(definition: str, path: str | None) -> Encoder:
+    return Encoder(definition, load_codec(path) if path else read_merges(definition))
 
 
 def count_words(docs: DataFrame, definition: str, text_column: str = "text") -> DataFrame:
     """``word`` and the number of times ``n`` that it stands in the texts."""
     def run(batches):
-        splitter = _splitter(definition)
-        for _, texts in _texts(batches):
-            counts = Counter(itertools.chain.from_iterable(map(splitter.words, texts)))
-            yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
-                                             names=["word", "n"])
+        cut = _encoder(definition, None).cut
+        for batch in batches:
+            for part in slices(batch, "text", BATCH_BYTES):
+                data, offsets = text_buffer(part.column("text"))
+                if not len(data):
+                    continue
+                bounds = piece_bounds(data, offsets, cut)
+                _, first, n = np.unique(piece_hashes(data, bounds), return_index=True, return_counts=True)
+                words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1,
+                                              [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))])
+                yield pa.RecordBatch.from_arrays([words.take(pa.array(first)).cast(pa.string()), pa.array(n, pa.int64())],
+                                                 names=["word", "n"])
 
     ship_package(docs.sparkSession)
     return docs.select(F.col(text_column).alias("text")).mapInArrow(run, "word string, n long").groupBy("word").agg(
         F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> list[str]:
+    """The most frequent words, ``most`` of them or a little fewer.
+
+    Words of about the same frequency are all in or all out.  So each task
+    knows by itself which ones to send.
+    """
+    level = F.floor(8 * F.log2("n"))
+    counts = cut_lineage(counts.where("n > 1").withColumn("level", level))
+    least, held = None, 0
+    for row in sorted(counts.groupBy("level").count().collect(), reverse=True):
+        held += row["count"]
+        if held > most:
+            break
+        least = row.level
+    return [] if least is None else [r.word for r in counts.where(F.col("level") >= least).select("word").collect()]
+
+
 def compile_codec(docs: DataFrame, tokenizer_file: str, lexicon_words: int = LEXICON_WORDS, text_column: str = "text") -> str:
     """Compile the tokenizer and the most frequent words of the documents into
     one file for every executor.  Returns its name."""
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
-    frequent = count_words(docs, definition, text_column).orderBy(F.desc("n"), "word").limit(lexicon_words)
-    added = {t["content"]: t["id"] for t in json.loads(definition)["added_tokens"]}
-    codec = add_lexicon(read_merges(definition), [r.word for r in frequent.collect()], added)
+    words = frequent_words(count_words(docs, definition, text_column), lexicon_words)
     handle, path = tempfile.mkstemp(prefix="byte-pairs-", suffix=".npy")
     os.close(handle)
-    save_codec(codec, path)
+    save_codec(add_lexicon(definition, words), path)
     docs.sparkSession.sparkContext.addFile(path)
     return os.path.basename(path)
 
@@ -347,16 +369,12 @@ def encode(docs: DataFrame, codec_name: str, tokenizer_file: str, id_column: str
         definition = f.read()
 
     def run(batches):
-        splitter, codec = _splitter(definition), load_codec(SparkFiles.get(codec_name))
-        for part, texts in _texts(batches):
-            words = [splitter.words(t) for t in texts]
-            pieces = pa.array(itertools.chain.from_iterable(words), pa.string()).dictionary_encode()
-            data, bounds = text_buffer(pieces.dictionary)
-            ids, id_bounds = _encode_words(codec, data, bounds)
-            ids, sizes = _gather(ids, id_bounds, pieces.indices.to_numpy().astype(np.int64))
-            ends = _bounds(sizes)[_bounds([len(w) for w in words])]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(
-                pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))], names=["doc_id", "ids"])
+        encoder = _encoder(definition, SparkFiles.get(codec_name))
+        for batch in batches:
+            for part in slices(batch, "text", BATCH_BYTES):
+                ids, sizes = encoder.encode(part.column("text"))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(
+                    pa.array(_bounds(sizes), pa.int32()), pa.array(ids.astype(np.int32)))], names=["doc_id", "ids"])
 
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
@@ -368,15 +386,16 @@ def decode(encoded: DataFrame, codec_name: str) -> DataFrame:
     aren't UTF-8 become U+FFFD.  Null ids give null."""
     def run(batches):
         codec = load_codec(SparkFiles.get(codec_name))
+        letters, sizes = codec.token_bytes.astype(np.uint8), np.diff(codec.token_bounds)
         for batch in batches:
-            lists = batch.column("ids")
-            ids = lists.flatten().to_numpy().astype(np.int64)
-            data, sizes = _gather(codec.token_bytes, codec.token_bounds, ids)
-            data, at = data.astype(np.uint8).tobytes(), _bounds(sizes)
-            ends = at[_bounds(lists.value_lengths().fill_null(0).to_numpy())].tolist()
-            texts = [data[a:b].decode(errors="replace") if ok else None
-                     for a, b, ok in zip(ends, ends[1:], lists.is_valid().to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
+            for part in slices(batch, "ids", BATCH_BYTES // 4):
+                lists = part.column("ids")
+                ids = lists.flatten().to_numpy()
+                data, at = gather(letters, codec.token_bounds[ids], sizes[ids]).tobytes(), _bounds(sizes[ids])
+                ends = at[_bounds(lists.value_lengths().fill_null(0).to_numpy())].tolist()
+                texts = [data[a:b].decode(errors="replace") if ok else None
+                         for a, b, ok in zip(ends, ends[1:], lists.is_valid().to_pylist())]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "text"])
 
     ship_package(encoded.sparkSession)
     kind = encoded.schema["doc_id"].dataType.simpleString()

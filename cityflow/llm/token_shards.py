@@ -32,7 +32,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cityflow.llm.words import IS_SPACE, piece_hashes, slices, text_buffer
+from cityflow.llm.pieces import PieceMemory, gather, places, safe_cuts, white_end
+from cityflow.llm.words import slices
 from cityflow.session import checkpoint_dir, ship_package
 from cityflow.sources.tables import table
 
@@ -40,7 +41,6 @@ BATCH_BYTES = 4 << 20
 NEW_SYMBOLS = 15_000
 LEAST_PAIRS = 24
 PAIRS_PER_PASS = 4096
-_REMEMBERED_PIECES = 1 << 20
 _JOINED = 256
 
 
@@ -50,13 +50,8 @@ def _encoder(definition: str) -> "PieceEncoder":
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers the ids of each piece.
-
-    A byte-level tokenizer without normaliser never joins text across certain
-    places, such as the end of a word.  Texts are cut there, so a word is
-    encoded once per task and not once per occurrence.  Pieces are told apart
-    by 64-bit hashes.  Texts for any other tokenizer stay whole.
-    """
+    """The tokenizer, with a memory for the pieces of texts.  Texts for other
+    tokenizers than byte-level ones stay whole."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
@@ -68,64 +63,28 @@ class PieceEncoder:
         #: Tokens that begin with a space, which byte-level vocabularies write as U+0120.
         self.spaced = np.zeros(self.vocabulary, dtype=bool)
         self.spaced[[i for t, i in self.tokenizer.get_vocab().items() if t.startswith("\u0120")]] = True
-        self._forget()
+        self.encode = PieceMemory(self._cut, self._encode_new).encode
 
-    def _forget(self) -> None:
-        #: Ascending hashes; piece i has ``ids[begins[i]:begins[i] + sizes[i]]``.
-        self.known = np.zeros(0, dtype=np.uint64)
-        self.begins = self.sizes = np.zeros(0, dtype=np.int64)
-        self.ids = np.zeros(0, dtype=np.uint32)
+    def _cut(self, marks: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> None:
+        if self.cuts:
+            marks[safe_cuts(data)] = True
 
     def _encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)]
         return (np.fromiter(itertools.chain.from_iterable(encoded), dtype=np.uint32),
                 np.array([len(e) for e in encoded], dtype=np.int64))
 
-    def _learn(self, hashes: np.ndarray, data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> None:
+    def _encode_new(self, data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         plain = _are_plain(data, begins, ends) if self.cuts else np.zeros(len(begins), dtype=bool)
-        order = np.argsort(~plain, kind="stable")
-        hashes, begins, ends, n = hashes[order], begins[order], ends[order], int(plain.sum())
-        stretch = np.cumsum(ends[:n] - begins[:n])
-        at = np.repeat(begins[:n] - stretch + ends[:n] - begins[:n], ends[:n] - begins[:n]) + np.arange(stretch[-1] if n else 0)
-        text, marks = data[at].tobytes(), [0, *stretch[_JOINED - 1::_JOINED].tolist(), len(at)]
+        lengths = (ends - begins)[plain]
+        text = gather(data, begins[plain], lengths).tobytes()
+        marks = [0, *np.cumsum(lengths)[_JOINED - 1::_JOINED].tolist(), len(text)]
         ids = self._encode([text[a:b] for a, b in zip(marks, marks[1:])])[0]
-        sizes = np.diff(np.append(np.flatnonzero(self.spaced[ids]), len(ids)))
-        more, more_sizes = self._encode([data[a:b].tobytes() for a, b in zip(begins[n:].tolist(), ends[n:].tolist())])
-        sizes = np.concatenate([sizes, more_sizes])
-        starts = len(self.ids) + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, ids, more])
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.begins, self.sizes = np.concatenate([self.begins, starts])[order], np.concatenate([self.sizes, sizes])[order]
-
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts, and the number of ids of each text."""
-        data, offsets = text_buffer(column)
-        if not len(data):
-            return self.ids[:0], np.zeros(len(column), dtype=np.int64)
-        cut = np.zeros(len(data) + 1, dtype=bool)
-        cut[offsets] = True
-        if self.cuts:
-            cut[_safe_cuts(data)] = True
-        bounds = np.flatnonzero(cut)
-        pieces, first, piece = np.unique(piece_hashes(data, bounds), return_index=True, return_inverse=True)
-        if len(self.known) > _REMEMBERED_PIECES:
-            self._forget()
-        new = ~np.isin(pieces, self.known, assume_unique=True)
-        if new.any():
-            self._learn(pieces[new], data, bounds[first[new]], bounds[first[new] + 1])
-        place = np.searchsorted(self.known, pieces)[piece]
-        size = self.sizes[place]
-        total = np.concatenate(([0], np.cumsum(size)))
-        ids = self.ids[np.repeat(self.begins[place] - total[:-1], size) + np.arange(total[-1])]
-        return ids, np.diff(total[np.searchsorted(bounds, offsets)])
-
-
-def _white_end(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Whether a character that ends at each place may be white space."""
-    last, third = data[at], data[np.maximum(at - 2, 0)]
-    return (last <= 32) | (last >= 0x80) & ((data[np.maximum(at - 1, 0)] == 0xC2) | (third >= 0xE1) & (third <= 0xE3))
+        more, more_sizes = self._encode([data[a:b].tobytes() for a, b in zip(begins[~plain].tolist(), ends[~plain].tolist())])
+        sizes = np.empty(len(begins), dtype=np.int64)
+        sizes[plain] = np.diff(np.append(np.flatnonzero(self.spaced[ids]), len(ids)))
+        sizes[~plain] = more_sizes
+        return np.concatenate([ids, more]), places(sizes, plain), sizes
 
 
 def _are_plain(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -135,32 +94,7 @@ def _are_plain(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.nda
     with its only token that begins with a space.
     """
     spaces = np.concatenate(([0], np.cumsum(data == 32)))
-    return (data[begins] == 32) & (spaces[ends] - spaces[begins] == 1) & (ends - begins > 1) & ~_white_end(data, ends - 1)
-
-
-_LETTER = np.array([chr(b).isascii() and chr(b).isalpha() for b in range(256)])
-#: All but the apostrophe, which may begin a word's ending.
-_MARK = np.array([33 <= b < 127 and not chr(b).isalnum() and b != 39 for b in range(256)])
-
-
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Places that no token spans whatever surrounds them.
-
-    These are the places before white space that follows a visible character,
-    before a mark that follows a letter, and after a line end that stands
-    alone between visible characters.
-    """
-    before, after = data[:-1], data[1:]
-    spaces = np.flatnonzero(IS_SPACE[after]) + 1
-    spaces = spaces[~_white_end(data, spaces - 1)]
-    latin = np.zeros(len(before), dtype=bool)
-    latin[1:] = (before[:-1] == 0xC3) & (before[1:] != 0x97) & (before[1:] != 0xB7)
-    marks = np.flatnonzero(_MARK[after] & (_LETTER[before] | latin)) + 1
-    lines = spaces[data[spaces] == 10] + 1
-    lines = lines[lines < len(data)]
-    follows = data[lines]
-    lines = lines[(follows > 32) & (follows != 0xC2) & ((follows < 0xE1) | (follows > 0xE3))]
-    return np.concatenate([spaces, marks, lines])
+    return (data[begins] == 32) & (spaces[ends] - spaces[begins] == 1) & (ends - begins > 1) & ~white_end(data, ends - 1)
 
 
 def _slot(codes: np.ndarray) -> np.ndarray:

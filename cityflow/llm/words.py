@@ -42,9 +42,10 @@ class Words(NamedTuple):
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``most`` bytes of text each; a
-    longer text stands alone."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    """Cut a batch into runs of rows with about ``most`` bytes of text (or list
+    elements) each; a longer one stands alone."""
+    length = pc.list_value_length if pa.types.is_list(batch.column(column).type) else pc.binary_length
+    sizes = pc.fill_null(length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     total = np.cumsum(sizes)
     start = 0
     while start < len(batch):

@@ -50,7 +50,7 @@ def test_texts_make_a_round_trip_through_the_tokenizers_ids(spark):
     rows = [(i, "".join(rnd.choice(bits) for _ in range(rnd.randrange(60))), "x") for i in range(400)]
     rows += [(1, "twice", None), (1, "twice", None), (None, "no id", "y"), (900, None, "z"), (901, "", "z"), (902, "z" * 300_000 + " the same" * 50_000, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(5)
-    codec, tokenizer = compile_codec(docs, FILE, lexicon_words=8), Tokenizer.from_file(FILE)
+    codec, tokenizer = compile_codec(docs, FILE, lexicon_words=20), Tokenizer.from_file(FILE)
     got = decode(encode(docs, codec, FILE), codec).collect()
     want = [(d, tokenizer.encode(t or "", add_special_tokens=False).ids, t or "") for d, t, _ in rows]
     assert sorted(map(repr, ((r.doc_id, r.ids, r.text) for r in got))) == sorted(map(repr, want))
