@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import (LinearSVC, LogisticRegression, LogisticRegressionModel,
                                        OneVsRest, RandomForestClassifier)
 from pyspark.ml.feature import PolynomialExpansion
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityflow.operators.ordering import rank_rows
+from cityflow.session import cut_lineage
 
 VAR_FLOOR = 1e-9
 
@@ -182,6 +185,33 @@ def one_vs_one_poly_svm(train: DataFrame, test: DataFrame, label: str = "categor
     return best.select(key, F.col("b.c").cast("int").alias("prediction"))
 
 
+def fourier_features(df: DataFrame, dim: int, gamma: float, n: int, seed: int, vec: str = "x") -> DataFrame:
+    """Add ``raw``: ``n`` random waves of the vector.  The dot product of two
+    rows' waves approaches the kernel exp(-gamma * squared distance)."""
+    rng = np.random.default_rng(seed)
+    waves, shifts = rng.normal(0, math.sqrt(2 * gamma), (dim, n)), rng.uniform(0, 2 * math.pi, n)
+
+    @F.pandas_udf("array<double>")
+    def raw(x: pd.Series) -> pd.Series:
+        return pd.Series(list(np.cos(np.stack(x.to_numpy()) @ waves + shifts) * math.sqrt(2 / n)), dtype=object)
+
+    return df.withColumn("raw", raw(vec))
+
+
+def radial_svm(train: DataFrame, test: DataFrame, gamma: float, label: str = "label", vec: str = "x", key: str = "point_id",
+               waves: int = 200, reg: float = 1e-4, seed: int = 42) -> DataFrame:
+    """Support-vector classifier with a radial kernel, for two classes 0 and 1.
+
+    The kernel is approximated by random Fourier features.  That makes the
+    model linear, so its work grows with the rows and not with their pairs.
+    """
+    dim = len(train.select(vec).first()[0])
+    fit, score = (fourier_features(df, dim, gamma, waves, seed, vec) for df in (train, test))
+    fit, score = _features(cut_lineage(fit.select(label, "raw")), "raw"), _features(score, "raw")
+    model = LinearSVC(regParam=reg, maxIter=100, labelCol=label, featuresCol="features").fit(fit)
+    return model.transform(score).select(key, F.col("prediction").cast("int").alias("prediction"))
+
+
 def centroids(train: DataFrame, label: str = "category", vec: str = "x") -> dict[int, list[float]]:
     """Element-wise mean vector per class: fitted parameters, one per class."""
     stats = train.select(label, F.posexplode(vec).alias("pos", "v")).groupBy(label, "pos").agg(

@@ -18,9 +18,8 @@ def split(spark, sf_dir):
     lambda t: lr.fit_ridge_classifier(t),
     lambda t: lr.fit_tree(t, 6),
     lambda t: lr.fit_forest(t, 30),
-    lambda t: lr.fit_mlp(t, epochs=10),
     lambda t: lr.fit_logistic(t, balance=False),
-], ids=["svm", "ridge", "tree", "forest", "mlp", "logistic"])
+], ids=["svm", "ridge", "tree", "forest", "logistic"])
 def test_models_beat_the_majority(split, fit):
     train, test, _ = split
     acc = lr.accuracy(fit(train).score(test), test)
@@ -35,6 +34,12 @@ def test_balanced_logistic_records_loss(split):
     assert scored.where((F.col("prediction") == 1) != (F.col("p1") > 0.5)).count() == 0
 
 
+def test_mlp_beats_the_majority(spark, data_root):
+    """With 600 test rows chance moves the margin by a hundredth; 6,000 show it."""
+    train, test, _ = model_jobs._split(spark, f"{data_root}/sf0.1")
+    assert lr.accuracy(lr.fit_mlp(train).score(test), test) >= lr.majority_share(test) + 0.03
+
+
 def test_mlp_keeps_best_validation_epoch(split):
     train, test, _ = split
     fitted = lr.fit_mlp(train, epochs=5)
@@ -42,6 +47,12 @@ def test_mlp_keeps_best_validation_epoch(split):
     assert all(h["valid_loss"] > 0 for h in fitted.history)
 
 
+def test_mlp_does_not_depend_on_partitions(split):
+    train, test, _ = split
+    one, many = (lr.fit_mlp(train.repartition(n), epochs=2).score(test).toPandas().set_index("record_id")["p1"] for n in (1, 7))
+    assert (one - many).abs().max() < 1e-6
+
+
 def test_adaboost_learns(split):
     train, test, _ = split
     acc = lr.accuracy(lr.fit_adaboost(train, rounds=10).score(test), test)

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,3 +67,14 @@ def test_kernels_known_answer(spark):
     assert abs(r["euclidean"] - 2.8284271) < 1e-6
     assert r["manhattan"] == 4.0 and r["chebyshev"] == 2.0 and r["linear"] == 11.0
     assert r["poly"] == 144.0
+
+
+def test_radial_svm_separates_rings(spark):
+    rnd = np.random.default_rng(3)
+    angle, label = rnd.uniform(0, 2 * np.pi, 900), rnd.integers(0, 2, 900)
+    radius = np.where(label, 2.0, 1.0) + rnd.uniform(-0.2, 0.2, 900)
+    rows = spark.createDataFrame([(i, [float(r * np.cos(a)), float(r * np.sin(a))], int(c)) for i, (a, r, c) in enumerate(zip(angle, radius, label))],
+                                 "point_id long, x array<double>, label int")
+    train, test = rows.where("point_id < 600"), rows.where("point_id >= 600")
+    right = vx.radial_svm(train, test, gamma=1.0).join(test, "point_id").where("prediction = label").count()
+    assert right >= 0.97 * 300
