@@ -38,7 +38,9 @@ FOLDED = FOLDED.astype(np.uint8)
 
 class Index(NamedTuple):
     """Postings of term t are ``bounds[t]:bounds[t + 1]``; those by block are
-    ``block_bounds[t]:block_bounds[t + 1]``, for rare terms only."""
+    ``block_bounds[t]:block_bounds[t + 1]``, for rare terms only.  ``short`` has
+    the items of few words by their number of words: ascending hashes of their
+    sequences, and their items."""
 
     terms: np.ndarray
     bounds: np.ndarray
@@ -49,6 +51,7 @@ class Index(NamedTuple):
     block_gain: np.ndarray
     common_gain: np.ndarray
     item: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
     questions: list[tuple[int, np.ndarray]]
     answers: list[tuple[int, np.ndarray]]
 
@@ -106,10 +109,14 @@ def build_index(texts: list[str], shingle_words: int, least_words: int, least_sc
     pair, at = np.unique(term[rare] * max(1, blocks) + owner[rare] // BLOCK_PARTS, return_inverse=True)
     block_gain = np.zeros(len(pair))
     np.maximum.at(block_gain, at, gain[rare])
+    short = {}
+    for k in sorted({len(h) for h in hashes if 0 < len(h) < least_words}):
+        own = sorted((int(sequence_hashes(h, k)[0]), i) for i, h in enumerate(hashes) if len(h) == k)
+        short[k] = np.array([h for h, _ in own], dtype=np.uint64), np.array([i for _, i in own])
     pieces = [split_question(t) for t in texts]
     return Index(terms, np.searchsorted(term, np.arange(len(terms) + 1)), owner, gain,
                  np.searchsorted(pair // max(1, blocks), np.arange(len(terms) + 1)), pair % max(1, blocks), block_gain, common_gain,
-                 np.array([i for i, _ in parts], dtype=np.int64), [_shingles(q, shingle_words) for q, _ in pieces], [_shingles(a, shingle_words) for _, a in pieces])
+                 np.array([i for i, _ in parts], dtype=np.int64), short, [_shingles(q, shingle_words) for q, _ in pieces], [_shingles(a, shingle_words) for _, a in pieces])
 
 
 def _spread(bounds: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -155,6 +162,19 @@ def search(index: Index, hashes: np.ndarray, first: np.ndarray, least: float) ->
     return pair // len(index.questions), pair % len(index.questions), best
 
 
+def find_short(index: Index, hashes: np.ndarray, first: np.ndarray) -> set[tuple[int, int]]:
+    """Texts and the items of few words that stand in them word for word."""
+    found = set()
+    for k, (wanted, items) in index.short.items():
+        sequences = sequence_hashes(hashes, k)
+        at = np.flatnonzero(np.isin(sequences, wanted))
+        text = np.searchsorted(first, at, side="right") - 1
+        at, text = at[at + k <= first[text + 1]], text[at + k <= first[text + 1]]
+        which, item = _spread(np.searchsorted(wanted, np.append(np.unique(wanted), np.uint64(2**64 - 1))), np.searchsorted(np.unique(wanted), sequences[at]))
+        found |= set(zip(text[which].tolist(), items[item].tolist()))
+    return found
+
+
 def _scan(index: Index, items: pa.Array, least_score: float, least_overlap: float):
     def run(batches):
         for batch in batches:
@@ -168,6 +188,7 @@ def _scan(index: Index, items: pa.Array, least_score: float, least_overlap: floa
                     overlap = _overlap(index.questions[item], own), _overlap(index.answers[item], own)
                     if min(overlap) >= least_overlap:
                         rows.append((text, item, score, *overlap))
+                rows += [(text, item, 1.0, 1.0, 1.0) for text, item in sorted(find_short(index, hashes, words.first))]
                 if rows:
                     text, item, *figures = zip(*rows)
                     yield pa.RecordBatch.from_arrays(
@@ -184,8 +205,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
 
     An overlap is the share of the five-word shingles of the question or
     answer that stand in the document.  Items of fewer than ``least_words``
-    words, and null ones, say too little and are not looked for.  Items are
-    indexed ``INDEX_ITEMS`` at a time, so a task never holds more.  Returns
+    words must stand there word for word.  Items without a word, and null ones,
+    are in no document.  Items are indexed ``INDEX_ITEMS`` at a time, so a task never holds more.  Returns
     ``doc``, ``digest`` (hash of the text), ``item``, ``score``,
     ``question_overlap`` and ``answer_overlap``; repeated rows repeat here.
     """
@@ -212,7 +233,7 @@ def drop_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     """The documents that hold no benchmark item, with all their columns."""
     leaks = cut_lineage(find_leaks(docs, items, id_column, text_column, **options).select(
         F.col("doc").alias("leak_doc"), F.col("digest").alias("leak_digest")).distinct())
-    return docs.join(leaks, (F.xxhash64(text_column) == F.col("leak_digest")) & F.col(id_column).eqNullSafe(F.col("leak_doc")), "left_anti")
+    return docs.join(leaks, (F.xxhash64(docs[text_column]) == leaks["leak_digest"]) & docs[id_column].eqNullSafe(leaks["leak_doc"]), "left_anti")
 
 
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -232,7 +232,7 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     names the group.  Of rows that share id and text one stays."""
     kept = cut_lineage(near_duplicates(docs, id_column, text_column, **options).where("kept").select(
         F.col("doc").alias("kept_doc"), F.col("digest").alias("kept_digest")).distinct())
-    same = (F.xxhash64(text_column) == F.col("kept_digest")) & F.col(id_column).eqNullSafe(F.col("kept_doc"))
+    same = (F.xxhash64(docs[text_column]) == kept["kept_digest"]) & docs[id_column].eqNullSafe(kept["kept_doc"])
     return docs.join(kept, same, "left_semi").dropDuplicates([id_column, text_column])
 
 

@@ -169,13 +169,13 @@ def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "lab
     return train(x, np.array([r[1] for r in found]), vectors)
 
 
-def score(docs: DataFrame, model: Model, text_column: str = "text") -> DataFrame:
-    """Add ``quality_score``, the probability of label 1, to every row.
+def score(docs: DataFrame, model: Model, text_column: str = "text", name: str = "quality_score") -> DataFrame:
+    """Add the column ``name``, the probability of label 1, to every row.
 
-    Null and empty texts are scored by their length alone.
+    Null and empty texts are scored by their length alone, repeated rows each,
+    and an empty table stays empty.
     """
     ship_package(docs.sparkSession)
-    name = "quality_score"
 
     def run(batches):
         for batch in batches:

@@ -84,10 +84,10 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, most_repeats:
     none, most = np.zeros_like(take), counts * most_repeats
     best = none
     for base, limit in ((take, even), (take, most), (none, most)):
-        left = budget - int((base * sizes).sum())
-        if left <= KNAPSACK_WORDS or base is take:
-            found = base + _knapsack(sizes, limit - base, left, order)
-            best = max(best, found, key=lambda t: int((t * sizes).sum()))
+        found = base
+        for _ in range(2):  # what rounding has left over is filled more finely
+            found = found + _knapsack(sizes, limit - found, budget - int((found * sizes).sum()), order)
+        best = max(best, found, key=lambda t: int((t * sizes).sum()))
         if int((best * sizes).sum()) == budget:
             break
     return best
@@ -95,8 +95,16 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, most_repeats:
 
 def _knapsack(sizes: np.ndarray, room: np.ndarray, budget: int, order: np.ndarray) -> np.ndarray:
     """Up to ``room`` documents of each length with the most words that fit
-    ``budget``, found by trying the lengths in ``order``."""
-    goal = min(budget, KNAPSACK_WORDS)
+    ``budget``, found by trying the lengths in ``order``.
+
+    Lengths are counted in units that they share.  Budgets of more than
+    ``KNAPSACK_WORDS`` units take larger ones, with lengths rounded up.
+    """
+    if not (room > 0).any():
+        return np.zeros(len(sizes), dtype=np.int64)
+    unit = int(np.gcd.reduce(sizes[room > 0]))
+    unit = max(unit, -(-budget // KNAPSACK_WORDS))
+    sizes, goal = -(-sizes // unit), budget // unit
     reached = np.zeros(goal + 1, dtype=bool)
     reached[0] = True
     came = np.zeros(goal + 1, dtype=np.int64)
@@ -199,13 +207,18 @@ def _edges(drawn: DataFrame, plan: DataFrame) -> DataFrame:
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed documents themselves, each as often as the mix takes it, with
-    the columns of ``docs``."""
+    the columns of ``docs``.  Repeated rows share the copies of their document
+    as evenly as they can."""
     id_column, text_column = options.get("id_column", "doc_id"), options.get("text_column", "text")
-    mixed = mix_sources(docs, **options).groupBy(F.col("doc").alias("mix_doc"), F.col("digest").alias("mix_digest")).agg(
-        F.sum("times").alias("mix_times"), F.count("*").alias("mix_rows"))
-    joined = docs.join(mixed, (F.xxhash64(text_column) == F.col("mix_digest")) & F.col(id_column).eqNullSafe(F.col("mix_doc")))
-    share = F.expr("sequence(1, cast(ceil(mix_times / mix_rows) as int))")
-    return joined.where("mix_times > 0").withColumn("mix_copy", F.explode(share)).select(*(docs[c] for c in docs.columns))
+    mixed = cut_lineage(mix_sources(docs, **options).groupBy("doc", "digest").agg(
+        F.sum("times").alias("times"), F.count("*").alias("rows")).where("times > 0"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("hash"))
+    same = (F.col("hash") == F.col("digest")) & F.col("id").eqNullSafe(F.col("doc"))
+    place = F.row_number().over(Window.partitionBy("doc", "digest").orderBy(F.xxhash64("row")))
+    single = rows.join(mixed.where("rows = 1"), same).select("row", "times")
+    shared = rows.join(mixed.where("rows > 1"), same).withColumn("place", place).select(
+        "row", (F.floor(F.col("times") / F.col("rows")) + (F.col("place") <= F.col("times") % F.col("rows")).cast("long")).alias("times"))
+    return single.union(shared).where("times > 0").withColumn("copy", F.explode(F.expr("sequence(1, times)"))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,6 +41,14 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
+def free_name(columns: list[str], name: str) -> str:
+    """The name, with as many underscores as no column has it."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def slices(batch: pa.RecordBatch, column: str, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``most`` bytes of text (or list
     elements) each; a longer one stands alone."""

@@ -8,7 +8,7 @@ def test_planted_items_are_found_and_no_others(spark):
     rnd = random.Random(8)
     def prose(n):
         return [f"w{int(rnd.paretovariate(.4)) % 3000}" + rnd.choice(["", "", "", ".", ","]) for _ in range(n)]
-    items = [(i, " ".join(prose(rnd.choice([9, 20, 40, 64, 65, 150])))) for i in range(300)] + [(900, None), (901, ""), (902, "w1 w2"), (3, None)]
+    items = [(i, " ".join(prose(rnd.choice([9, 20, 40, 64, 65, 150])))) for i in range(300)] + [(900, None), (901, ""), (902, "in none"), (3, None)]
     docs, planted = [], set()
     for d in range(400):
         w = prose(rnd.randrange(600))
@@ -28,3 +28,17 @@ def test_planted_items_are_found_and_no_others(spark):
     assert sorted(r.item for r in clean.collect()) == sorted(d for d, _ in docs if d % 4 or d >= 1000)
     assert find_leaks(frame, wanted.limit(0), id_column="item").count() == 0
     assert find_leaks(frame.limit(0), wanted, id_column="item").count() == 0
+
+
+def test_items_of_few_words_must_stand_word_for_word(spark):
+    docs = spark.createDataFrame([(1, "so THE cat, sat down"), (2, "the cat has sat"), (3, "on the"), (4, "cat sat on the mat"), (5, None)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, "The cat sat."), (2, "the cat sat"), (3, "mat"), (4, "?"), (5, None)], "item_id long, text string")
+    assert sorted((r.doc, r.item) for r in find_leaks(docs, items).collect()) == [(1, 1), (1, 2), (4, 3)]
+    assert [r.doc_id for r in drop_leaks(docs, items).orderBy("doc_id").collect()] == [2, 3, 5]
+
+
+def test_an_item_is_found_in_a_very_long_text(spark):
+    item = "which two rivers meet below the old town wall? the grey one and the green one"
+    docs = spark.createDataFrame([(1, "word " * 400_000 + item + " more" * 9), (2, "word " * 400_000)], "doc_id long, text string")
+    assert [r.doc for r in find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()] == [1]

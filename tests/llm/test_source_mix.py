@@ -25,6 +25,23 @@ def test_budget_needs_the_long_document():
     assert fit_budget(sizes, counts, 6500, most_repeats=3) @ sizes == 6500
 
 
+def test_budget_is_met_with_documents_of_book_length():
+    sizes, counts = np.array([500_000, 600_000]), np.array([20, 20])
+    assert fit_budget(sizes, counts, 2_500_000) @ sizes == 2_500_000
+    sizes, counts = np.array([1, 7, 400_003, 900_001]), np.array([500, 500, 9, 9])
+    assert fit_budget(sizes, counts, 3_000_000) @ sizes >= 3_000_000 - 400_003
+
+
+def test_repeated_rows_share_the_copies(spark):
+    rows = [(1, "a b c", "x", i, "") for i in range(9)] + [(i, "d e f", "x", 0, "") for i in range(2, 40)] + [(99, "g " * 60, "y", 0, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, times int, digest string")
+    mixed, taken = mix_sources(docs), take_mix(docs)
+    assert taken.columns == docs.columns
+    assert taken.count() == mixed.selectExpr("sum(times)").first()[0]
+    copies = [r["count"] for r in taken.where("doc_id = 1").groupBy("times").count().collect()]
+    assert max(copies) - (min(copies) if len(copies) == 9 else 0) <= 1
+
+
 def test_large_budget_takes_long_and_short_documents_alike():
     sizes = np.arange(1, 20_001)
     counts = np.where(sizes < 200, 500, 1)
