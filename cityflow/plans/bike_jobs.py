@@ -62,9 +62,10 @@ DAILY_REPORT = ("name string, readings long, mean_bikes double, outages long, on
                 "returned long, day date")
 
 
-def store_by_day(rows: DataFrame, path: str) -> None:
-    """Write rows by day, replacing only the days that they hold."""
-    (rows.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def store_by_day(rows: DataFrame, path: str, whole: bool = False) -> None:
+    """Write rows by day.  They replace the days that they hold, or the
+    ``whole`` table, so that days which left the input leave it too."""
+    (rows.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
      .partitionBy("day").parquet(path))
 
 
@@ -77,7 +78,7 @@ def report_days(spark: SparkSession, root: str, day: str | None = None) -> DataF
     readings = spark.read.schema(STORED_READING).parquet(os.path.join(root, "readings"))
     if day:
         readings = readings.where(F.col("day") == F.lit(day).cast("date"))
-    store_by_day(bike.daily_report(readings), os.path.join(root, "report"))
+    store_by_day(bike.daily_report(readings), os.path.join(root, "report"), whole=day is None)
     return spark.read.schema(DAILY_REPORT).parquet(os.path.join(root, "report")).select(
         "name", "day", "readings", "mean_bikes", "outages", "onsets", "taken", "returned")
 
@@ -87,7 +88,7 @@ def bike_daily_report(spark: SparkSession, base_dir: str, day: str = "2024-05-26
     """Store the usable readings by day, report every day, then correct ``day``."""
     root = target or output_path(spark, "bike_daily_report", base_dir)
     usable = usable_by_station_day(_readings(spark, base_dir))
-    store_by_day(usable.select("name", "ts", "bikes_available", "day"), os.path.join(root, "readings"))
+    store_by_day(usable.select("name", "ts", "bikes_available", "day"), os.path.join(root, "readings"), whole=True)
     report_days(spark, root)
     return report_days(spark, root, day)
 

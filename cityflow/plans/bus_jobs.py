@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cityflow.operators import bus
 from cityflow.session import output_path
 from cityflow.sources.files import read_delimited
-from cityflow.sources.inference import file_schemas
+from cityflow.sources.inference import file_schemas, load_typed, typed_values
 from cityflow.sources.ingest import ingest_arrivals, ingest_reading_lines
 from cityflow.sources.tables import table
 
@@ -91,3 +91,10 @@ def take_delivery(spark: SparkSession, folder: str, name: str, target: str) -> D
 def feed_schema_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The column types that each raw bike feed file would need."""
     return file_schemas(table(spark, base_dir, "reading_lines"))
+
+
+def typed_feed_load(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Load the raw bike feed files into one typed table and list its values."""
+    folder = target or output_path(spark, "typed_feed_load", base_dir)
+    types = load_typed(table(spark, base_dir, "reading_lines"), folder)
+    return typed_values(spark.read.parquet(f"{folder}/table"), types)

@@ -59,18 +59,28 @@ def ensemble_average(spark: SparkSession, base_dir: str) -> DataFrame:
     return vx.mean_probabilities(soft, forest, gnb)
 
 
-def score_saved_model(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """Fit and save a softmax model, reload it from its folder, score all points
+def save_category_model(spark: SparkSession, base_dir: str, folder: str) -> None:
+    """Fit a softmax model on the training points and save it in ``folder``."""
+    _, train, _ = _points(spark, base_dir)
+    vx.fit_softmax(train).write().overwrite().save(os.path.join(folder, "model"))
+
+
+def score_points(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
+    """Score all points with the model that an earlier run saved in ``folder``,
     and write the scores beside it."""
-    pts, train, _ = _points(spark, base_dir)
-    root = folder or output_path(spark, "score_saved_model", base_dir)
-    path, scores = os.path.join(root, "model"), os.path.join(root, "scores")
-    vx.fit_softmax(train).write().overwrite().save(path)
-    model = LogisticRegressionModel.load(path)
-    vx.score_probabilities(model, pts).write.mode("overwrite").parquet(scores)
+    scores = os.path.join(folder, "scores")
+    model = LogisticRegressionModel.load(os.path.join(folder, "model"))
+    vx.score_probabilities(model, table(spark, base_dir, "knn_points")).write.mode("overwrite").parquet(scores)
     return spark.read.parquet(scores)
 
 
+def score_saved_model(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Fit and save a model, then score all points from its folder alone."""
+    folder = folder or output_path(spark, "score_saved_model", base_dir)
+    save_category_model(spark, base_dir, folder)
+    return score_points(spark, base_dir, folder)
+
+
 def positional_split(spark: SparkSession, base_dir: str, train_fraction: float = 0.8) -> DataFrame:
     pts, _, _ = _points(spark, base_dir)
     return vx.positional_split(pts, "point_id", train_fraction)

@@ -78,3 +78,11 @@ def test_daily_report_after_a_day_is_run_again(spark, data_root, scratch, which)
 def test_forecast_error_matches_sql(spark, data_root, scratch, which):
     d = f"{data_root}/{which}"
     assert_same(bike_jobs.bike_level_forecast(spark, d, target=f"{scratch}/forecast"), d, bike.LEVEL_FORECAST_SQL)
+
+
+def test_days_that_left_the_input_leave_the_report(spark, small_dir, scratch):
+    bike_jobs.bike_daily_report(spark, small_dir, target=f"{scratch}/report")
+    rows = spark.read.parquet(f"{small_dir}/bike_readings.parquet").where("date_status LIKE '%-05-2024 %'")
+    rows.write.parquet(f"{scratch}/tables/bike_readings.parquet")
+    report = bike_jobs.bike_daily_report(spark, f"{scratch}/tables", target=f"{scratch}/report")
+    assert {r.m for r in report.selectExpr("month(day) AS m").distinct().collect()} == {5}

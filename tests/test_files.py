@@ -82,3 +82,18 @@ def test_late_rows_are_counted(spark, scratch):
     arrivals.run_late_counts(stream, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
     got = arrivals.late_counts(spark, f"{scratch}/out").orderBy("window_start").collect()
     assert [(r.n_counted, r.n_dropped) for r in got] == [(1, 1), (2, 1), (1, 0)]
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_typed_load_matches_sql(spark, data_root, scratch, which):
+    d = f"{data_root}/{which}"
+    assert_same(bus_jobs.typed_feed_load(spark, d, target=scratch), d, inference.TYPED_VALUES_SQL)
+
+
+def test_files_whose_types_differ_meet_in_the_wider_one(spark, scratch):
+    lines = [("a", 1, "1;2; x;9"), ("a", 2, "2;n/a;;8\r"), ("b", 1, "3;4.5;7;99999999999999999999"), ("b", 2, "1;2"), ("b", 3, "")]
+    rows = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    assert inference.load_typed(rows, scratch, width=4) == ["bigint", "double", "string", "double"]
+    got = spark.read.parquet(f"{scratch}/table").orderBy("file_name", "line_no").collect()
+    assert [tuple(r)[2:] for r in got] == [(1, 2.0, " x", 9.0), (2, None, None, 8.0), (3, 4.5, "7", 1e20)]
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == [("b", 2, "1;2")]
