@@ -14,6 +14,12 @@ PAGES = {
     "<article><p>cut &am": "cut &am",
     "<form>Name <input> <button>Go</button></form>": "",
     "<p>a</p><!-- <p>no</p> --><p>b\n\t c</p>": "a b c",
+    "<article><header><h1>Site</h1>By me</header><p>One.</p><div class='market-share'>Ours grew.</div><section id=search-algorithms>"
+    "Trees.</section><div class='share-buttons'>Tell all</div><p><a href=/>Linked.</a></p></article>": "One. Ours grew. Trees. Linked.",
+    # Teasers are marked up as articles, the text itself isn't.
+    "<ul><li><a href=/>Home</a><li><a href=/x>News of today</a></ul><h1>Head</h1><p>" + "Long text. " * 50 + "</p><div class=ad>Buy</div>"
+    "<p>Short end.</p><p>" + "More text. " * 20 + "</p><div class='related-posts'>x</div><article>Teaser</article>":
+        "Head " + "Long text. " * 50 + "Short end. " + ("More text. " * 20).strip(),
     "": "", None: "",
 }
 
@@ -28,3 +34,9 @@ def test_all_rows_come_back(spark):
     got = sorted((r.page_id, r.text) for r in extract_main_text(pages).collect())
     assert got == sorted([(i, t) for i, t in enumerate(PAGES.values())] * 2)
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_long_page_is_kept_whole():
+    lines = [f"Line {i}" + " and more" * (i % 7) for i in range(30000)]
+    assert main_text("<nav>Menu</nav><article><p>" + "</p><p>".join(lines) + "</article><footer>End</footer>") == " ".join(lines)
+    assert main_text("<div>" * 5000 + "deep") == "deep"
