@@ -3,7 +3,8 @@
 Every validated value goes through a Feistel network under a secret key.  The
 network is a permutation of all values of the format, so equal values get
 equal pseudonyms in every document and different values stay different.  Card
-numbers keep a valid check digit, network addresses stay addresses and dates
+and phone numbers are permuted without their separators, so each way to write
+a number is linked with the others.  Card numbers keep a valid check digit, network addresses stay addresses and dates
 stay dates.  All of it is built from Spark SQL functions.
 """
 
@@ -21,10 +22,10 @@ KEY_SETTING = "spark.cityflow.pseudonymKey"
 ROUNDS = 8
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-#: What is looked for, in order of preference.
+#: What is looked for, in order of preference.  Secrets are hexadecimal keys of 128 to 16,384 bits.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}",
-    "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}+|[0-9A-F]{32,128}+)(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,4096}+|[0-9A-F]{32,4096}+)(?![0-9A-Za-z])",
     "address": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)",
     "date": r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d([/.])\d\d\1\d{4})(?!\d)",
     "national": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
@@ -84,11 +85,28 @@ def check_sum(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(digits) - 1), F.lit(0), add) % 10
 
 
+def _bare(value: Column) -> Column:
+    return F.regexp_replace(value, r"\D", "")
+
+
+def _with_digits(value: Column, digits: Column) -> Column:
+    """``value`` with its digits replaced in turn by those of ``digits``."""
+    def one(i: Column) -> Column:
+        c = F.substr(value, i, F.lit(1))
+        return F.when(c.between("0", "9"), F.substr(digits, F.length(_bare(F.substr(value, F.lit(1), i))), F.lit(1))).otherwise(c)
+    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), one), "")
+
+
 def _card(value: Column, key: str) -> Column:
-    bare = lambda v: F.regexp_replace(v, "[ -]", "")
-    body = permuted_text(F.substr(value, F.lit(1), F.length(value) - 1), key)
-    renewed = _let(body, lambda b: F.concat(b, ((10 - check_sum(F.concat(bare(b), F.lit("0")))) % 10).cast("string")))
-    return F.when(check_sum(bare(value)) == 0, renewed).otherwise(value)
+    def renewed(digits: Column) -> Column:
+        body = permuted_text(F.substr(digits, F.lit(1), F.length(digits) - 1), key)
+        number = _let(body, lambda b: F.concat(b, ((10 - check_sum(F.concat(b, F.lit("0")))) % 10).cast("string")))
+        return F.when(check_sum(digits) == 0, _let(number, lambda n: _with_digits(value, n))).otherwise(value)
+    return _let(_bare(value), renewed)
+
+
+def _phone(value: Column, key: str) -> Column:
+    return _let(permuted_text(_bare(value), key), lambda digits: _with_digits(value, digits))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -119,7 +137,7 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(is_("address"), _address(value, key))
             .when(is_("date"), _date(value, key))
             .when(is_("card"), _card(value, key))
-            .otherwise(F.concat(F.substr(value, F.lit(1), country), permuted_text(F.substr(value, country + 1), key))))
+            .otherwise(F.concat(F.substr(value, F.lit(1), country), _phone(F.substr(value, country + 1), key))))
 
 
 def pseudonymize(docs: DataFrame, key: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

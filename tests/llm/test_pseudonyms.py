@@ -42,6 +42,16 @@ def test_pseudonyms_link_equal_values_and_no_others(spark):
     assert len(other & {a for a, _ in got}) < 200
 
 
+def test_separators_do_not_part_equal_numbers(spark):
+    ways = ["4111111111111111", "4111-1111-1111-1111", "4111 1111 1111 1111", "(017) 555-7713", "017-555-7713", "+1 017 555 7713", "+1 (017) 555-7713"]
+    docs = spark.createDataFrame([(i, f"<{w}>") for i, w in enumerate([*ways, "ab12" * 100])], "doc_id long, text string")
+    got = [r.text for r in pseudonymize(docs, "key").orderBy("doc").collect()]
+    digits = [re.sub(r"\D", "", re.sub(r"\+1", "", t)) for t in got]
+    assert len(set(digits[:3])) == len(set(digits[3:7])) == 1 and digits[0] != "4111111111111111" and digits[3] != "0175557713"
+    assert [re.sub(r"\d", "", t) for t in got[:7]] == [re.sub(r"\d", "", f"<{w}>") for w in ways]
+    assert re.fullmatch("<[0-9a-f]{400}>", got[7]) and got[7] != "<" + "ab12" * 100 + ">"
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (None, ""), (2, "no data here"), (2, "no data here"), (3, "@"), (4, "5" * 5000), (5, "a" * 100000 + "@")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, found string")
