@@ -1,12 +1,12 @@
 """Raster operators on cell tables ``(image_id, r, c, v)``.
 
-One plan serves many small rasters or one that outgrows a machine: every
-filter is a *stencil*, an equi-join of cells with a small table of kernel
-offsets followed by a group-by on the target cell.  Borders either mirror
-(reflect-101: r = -1 reads r = 1, repeated for large kernels) or keep only
-positions inside the raster.  Gaussian blurs are separable and run as two
-1-D passes whose taps are folded by the mirror first, so a pass never has
-more taps than the raster has rows, however wide the kernel.
+One plan serves many small rasters or one that outgrows a machine.  Filters
+with a kernel run on tiles (see ``tiles``); neighbour rules join each cell with
+a small table of offsets.  Borders either mirror (reflect-101: r = -1 reads
+r = 1, repeated for large kernels) or keep only positions inside the raster.
+Gaussian blurs are separable and run as two 1-D passes whose taps are folded by
+the mirror first, so a pass never has more taps than the raster has rows,
+however wide the kernel.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cityflow.operators.tiles import correlate
 from cityflow.session import cut_lineage, ship_package
 
 KEY = ["image_id", "r", "c"]
@@ -48,34 +49,6 @@ def reflect(x: Column, n: Column) -> Column:
     return F.when(n <= 1, F.lit(0)).otherwise(F.when(p >= n, period - p).otherwise(p))
 
 
-def correlate(cells: DataFrame, kernels: dict[str, list[tuple[int, int, float]]],
-              border: str = "reflect", value: str = "v") -> DataFrame:
-    """Correlate every cell with one or more kernels given as (dr, dc, w) taps.
-
-    ``border='reflect'`` mirrors out-of-raster positions; ``'inside'`` drops
-    them.  All kernels share one join: taps are the union of their offsets
-    and each carries one weight per kernel.
-    """
-    names = list(kernels)
-    taps: dict[tuple[int, int], list[float]] = {}
-    for i, name in enumerate(names):
-        for dr, dc, w in kernels[name]:
-            taps.setdefault((dr, dc), [0.0] * len(names))[i] += float(w)
-    tap_rows = [(dr, dc, ws) for (dr, dc), ws in sorted(taps.items())]
-    targets = with_dims(cells.select(*KEY)).select(
-        *KEY, "H", "W", literal_rows(tap_rows, ["dr", "dc", "ws"]).alias("tap")).select(
-        *KEY, "H", "W", "tap.*")
-    sr, sc = F.col("r") + F.col("dr"), F.col("c") + F.col("dc")
-    if border == "reflect":
-        sr, sc = reflect(sr, F.col("H")), reflect(sc, F.col("W"))
-    targets = targets.select(*KEY, sr.alias("sr"), sc.alias("sc"), "ws")
-    src = cells.select("image_id", F.col("r").alias("sr"), F.col("c").alias("sc"),
-                       F.col(value).cast("double").alias("sv"))
-    joined = targets.join(src, ["image_id", "sr", "sc"])
-    return joined.groupBy(*KEY).agg(*[
-        F.sum(F.col("ws")[i] * F.col("sv")).alias(n) for i, n in enumerate(names)])
-
-
 def neighbourhood(cells: DataFrame, radius: int = 1, include_centre: bool = False,
                   targets: DataFrame | None = None) -> DataFrame:
     """Pairs (target cell, source value) for every in-raster neighbour within
@@ -178,9 +151,9 @@ def sobel(cells: DataFrame) -> DataFrame:
 
 def laplacian_edges(cells: DataFrame) -> DataFrame:
     lap = correlate(cells, {"lap": LAPLACIAN})
-    w = Window.partitionBy("image_id")
-    lo, hi = F.min("lap").over(w), F.max("lap").over(w)
-    return lap.select(*KEY, "lap", F.when(hi > lo, 255 * (F.col("lap") - lo) / (hi - lo)).alias("edge"))
+    span = lap.groupBy("image_id").agg(F.min("lap").alias("lo"), F.max("lap").alias("hi"))
+    edge = F.when(F.col("hi") > F.col("lo"), 255 * (F.col("lap") - F.col("lo")) / (F.col("hi") - F.col("lo")))
+    return lap.join(span, "image_id").select(*KEY, "lap", edge.alias("edge"))
 
 
 def gaussian_derivative_edges(cells: DataFrame, sigma: float = 1.0) -> DataFrame:

@@ -76,6 +76,51 @@ def test_derivative_of_gaussian_matches_numpy(spark, image):
     assert np.allclose(got, _correlate(image, kxa))
 
 
+def _sobel(img):
+    kernel = np.array([[-1, 0, 1], [-2, 0, 2], [-1, 0, 1]])
+    return _correlate(img, kernel), _correlate(img, kernel.T)
+
+
+def _around(img, r, c, radius):
+    """Cells of the window that lie inside the raster, with their offsets."""
+    return [(img[y, x], y - r, x - c) for y in range(max(0, r - radius), min(img.shape[0], r + radius + 1))
+            for x in range(max(0, c - radius), min(img.shape[1], c + radius + 1))]
+
+
+def test_filters_reach_over_tile_borders(spark):
+    img = np.random.default_rng(8).integers(0, 256, size=(65, 34))  # made-up test raster
+    cells = _cells(spark, [img, img[:1, :40], img[:33, :2]])
+    kx, _ = rs.derivative_of_gaussian(1.0)
+    kernel = np.zeros((7, 7))
+    for dr, dc, w in kx:
+        kernel[dr + 3, dc + 3] = w
+    got = rs.gaussian_derivative_edges(cells).persist()
+    assert np.allclose(_grid(got, "gx", img.shape), _correlate(img, kernel))
+    assert np.allclose(_grid(got, "gx", (1, 34), 2), _correlate(img[:1], kernel))
+    assert np.allclose(_grid(got, "gx", (33, 2), 3), _correlate(img[:33, :2], kernel))
+    assert rs.sobel(cells.limit(0)).count() == 0
+
+
+def test_corner_scores_match_numpy(spark, image):
+    gx, gy = _sobel(image)
+    got = _grid(rs.corner_scores(_cells(spark, [image])), "score", image.shape)
+    for r, c in np.ndindex(image.shape):
+        tensor = sum(np.exp(-(a * a + b * b) / 4.5) * np.outer(g, g) for g, a, b in _around(np.dstack([gx, gy]), r, c, 2))
+        assert np.isclose(got[r, c], np.linalg.eigvalsh(tensor)[0], atol=1e-6)
+
+
+def test_dominant_orientation_matches_numpy(spark, image):
+    gx, gy = _sobel(image)
+    points = [(1, 0, 0), (1, 4, 3), (1, 8, 6)]
+    got = rs.dominant_orientation(_cells(spark, [image]), spark.createDataFrame(points, "image_id long, r int, c int")).collect()
+    assert {(p.image_id, p.r, p.c) for p in got} == set(points)
+    for p in got:
+        bins = np.zeros(36)
+        for (x, y), a, b in _around(np.dstack([gx, gy]), p.r, p.c, 3):
+            bins[int(np.degrees(np.arctan2(y, x)) % 360 // 10) % 36] += np.hypot(x, y) * np.exp(-(a * a + b * b) / 4.5)
+        assert p.bin == bins.argmax() and np.isclose(p.weight, bins.max())
+
+
 def _regions(mask):
     label = -np.ones(mask.shape, dtype=int)
     for r, c in zip(*np.nonzero(mask)):
