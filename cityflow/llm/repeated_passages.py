@@ -10,6 +10,11 @@ The volume sent is about three times the words of the corpus, compressed per
 bucket.  Copies within one batch are sent once, so a passage in a third of all
 documents reaches its bucket once per batch of text and not once per
 document.
+
+A first pass over the texts finds frequent word groups.  They rank behind all
+others, so a window has a frequent minimiser only if it holds nothing else.
+Windows that leave a common passage for different text then go to different
+buckets.  The same pass counts the words, which set the number of buckets.
 """
 
 from __future__ import annotations
@@ -21,18 +26,57 @@ from pyspark.sql import functions as F
 
 from cityflow.llm.words import (Words, joined_words, mix, packed_words, sequence_hashes, slices, span_union,
                                 split_words, word_hashes, words_of)
-from cityflow.session import ship_package
+from cityflow.session import cut_lineage, ship_package
 from cityflow.sources.tables import table
 
 MINIMISER_WORDS = 4
 BATCH_BYTES = 16 << 20
+#: Word groups are counted by the low bits of their hash, in this many cells.
+CELLS = 1 << 20
+#: A cell with this share of all word groups is frequent.
+FREQUENT = 1 / (1 << 16)
+#: Words of the corpus per task that counts windows, and buckets per such task.
+TASK_WORDS, TASK_BUCKETS = 1 << 21, 4
+
+
+def _count_groups(size: int):
+    """How often the word groups of each cell occur in a batch.
+
+    Cells below half the frequent share of their batch are left out, which
+    bounds the rows.  A frequent cell keeps over half its share in the sum.
+    Cell -1 has the number of words.
+    """
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch, "text", BATCH_BYTES):
+                words = split_words(part.column("text"))
+                hashes = sequence_hashes(word_hashes(words), size)
+                counts = np.bincount((hashes & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS)
+                cells = np.flatnonzero(counts > len(hashes) * FREQUENT / 2)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.append(cells, -1)), pa.array(np.append(counts[cells], len(words.starts)))], names=["cell", "n"])
+    return run
+
+
+def frequent_groups(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
+    """The cells of frequent groups of ``size`` words, at most two for each
+    frequent share, and the number of words in all ``texts``."""
+    counts = cut_lineage(texts.select("text").mapInArrow(_count_groups(size), "cell long, n long").groupBy("cell").agg(
+        F.sum("n").alias("n")))
+    total = counts.where("cell < 0").first()
+    n_words = total["n"] if total else 0
+    cells = counts.where((F.col("cell") >= 0) & (F.col("n") > n_words * FREQUENT / 2)).select("cell").toArrow()
+    return cells.column("cell").to_numpy(), n_words
 
 
-def shared_minimiser_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shared_minimiser_runs(words: Words, window: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word, number of windows and minimiser of every run of
-    consecutive windows that share it."""
+    consecutive windows that share it.  ``frequent`` marks the cells whose word
+    groups rank last."""
     m = min(MINIMISER_WORDS, window)
     least, width = sequence_hashes(word_hashes(words), m), 1
+    last = frequent[(least & np.uint64(CELLS - 1)).astype(np.int64)]
+    least = least >> np.uint64(1) | last.astype(np.uint64) << np.uint64(63)
     span = window - m + 1
     while 2 * width <= span:
         least = np.minimum(least[:-width], least[width:])
@@ -49,7 +93,7 @@ def shared_minimiser_runs(words: Words, window: int) -> tuple[np.ndarray, np.nda
     return at[begins], np.diff(np.append(begins, len(at))), least[at[begins]]
 
 
-def _pack(window: int, buckets: int, id_type: pa.DataType):
+def _pack(window: int, buckets: int, frequent_cells: np.ndarray, id_type: pa.DataType):
     """Rows for the buckets: packed strings with the place each came from.
 
     Strings found several times in the batch are repeats already.  Their
@@ -59,12 +103,14 @@ def _pack(window: int, buckets: int, id_type: pa.DataType):
     schema = _bucket_schema(id_type)
 
     def run(batches):
+        frequent = np.zeros(CELLS, dtype=bool)
+        frequent[frequent_cells] = True
         for batch in batches:
             for part in slices(batch, "text", BATCH_BYTES):
                 words = split_words(part.column("text"))
                 if len(words.starts) < window:
                     continue
-                begins, windows, minimisers = shared_minimiser_runs(words, window)
+                begins, windows, minimisers = shared_minimiser_runs(words, window, frequent)
                 if not len(begins):
                     continue
                 data, at = packed_words(words, np.ones(len(words.starts), dtype=bool))
@@ -207,21 +253,23 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     as it is.  Returns ``doc``, ``n_words``, ``n_removed`` and ``kept_text``,
     the remaining words joined by one space.  Null, empty and short texts
     have no windows and lose nothing; repeated rows are all returned and count
-    as copies of one another.  ``buckets`` defaults to four per shuffle
-    partition, and a task holds one bucket at a time.
+    as copies of one another.  ``buckets`` defaults to a number that grows with
+    the words of the corpus, and a task holds one bucket at a time.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_column).alias("doc"), F.xxhash64(text_column).alias("digest"),
                        F.coalesce(text_column, F.lit("")).alias("text"))
     id_name = rows.schema["doc"].dataType.simpleString()
     id_type = pa.string() if id_name == "string" else pa.int64() if id_name == "bigint" else pa.int32()
+    frequent, n_words = frequent_groups(rows, min(MINIMISER_WORDS, window))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_words // TASK_WORDS)
+    buckets = buckets or TASK_BUCKETS * tasks
     packed = rows.mapInArrow(
-        _pack(window, buckets, id_type),
+        _pack(window, buckets, frequent, id_type),
         f"bucket long, docs array<{id_name}>, digests array<long>, places array<long>, sizes array<long>, "
         "settled array<boolean>, n_bytes long, packed binary")
-    spans = packed.groupBy("bucket").applyInArrow(
+    spans = packed.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(
         _count(window, id_type), f"doc {id_name}, digest long, begin long, end long")
     spans = spans.groupBy(F.col("doc").alias("span_doc"), F.col("digest").alias("span_digest")).agg(
         F.collect_set(F.struct("begin", "end")).alias("spans"))

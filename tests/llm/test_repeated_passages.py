@@ -2,7 +2,11 @@ import collections
 import random
 import re
 
-from cityflow.llm.repeated_passages import remove_repeated_passages
+import numpy as np
+import pyarrow as pa
+
+from cityflow.llm.repeated_passages import CELLS, frequent_groups, remove_repeated_passages, shared_minimiser_runs
+from cityflow.llm.words import split_words
 
 
 def words_of(text):
@@ -46,3 +50,19 @@ def test_empty_table_and_clashing_columns(spark):
     docs = spark.createDataFrame([("a b", 1, "x")], "text string, digest int, doc_id string")
     assert [tuple(r) for r in remove_repeated_passages(docs).collect()] == [("x", 2, 0, "a b")]
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_no_minimiser_of_a_common_passage_gathers_its_surroundings(spark):
+    # Made-up texts: one passage, shorter than a window, amid different words.
+    rnd = random.Random(8)
+    other = lambda: " ".join(f"w{rnd.randrange(10**6)}" for _ in range(60))
+    passage = " ".join(f"common{i}" for i in range(25))
+    texts = [f"{other()} {passage} {other()}" for _ in range(4000)]
+    cells, n_words = frequent_groups(spark.createDataFrame([(t,) for t in texts], "text string"), 4)
+    assert n_words == 4000 * 145
+    frequent, none = np.zeros(CELLS, dtype=bool), np.zeros(CELLS, dtype=bool)
+    frequent[cells] = True
+    words = split_words(pa.array(texts))
+    largest = lambda marked: np.unique(shared_minimiser_runs(words, 35, marked)[2], return_counts=True)[1].max()
+    assert largest(none) > 1000
+    assert largest(frequent) < 20
