@@ -35,26 +35,31 @@ BATCH_BYTES = 16 << 20
 CELLS = 1 << 20
 #: A cell with this share of all word groups is frequent.
 FREQUENT = 1 / (1 << 16)
+#: Fewer groups of one cell in a partition are not reported.
+NOTABLE = 8
 #: Words of the corpus per task that counts windows, and buckets per such task.
 TASK_WORDS, TASK_BUCKETS = 1 << 21, 4
 
 
 def _count_groups(size: int):
-    """How often the word groups of each cell occur in a batch.
+    """How often the word groups of each cell occur in a partition.
 
-    Cells below half the frequent share of their batch are left out, which
-    bounds the rows.  A frequent cell keeps over half its share in the sum.
-    Cell -1 has the number of words.
+    Cells below half the frequent share of their partition are left out, which
+    bounds the rows: a frequent cell keeps over half its share in the sum.  So
+    are cells with fewer than ``NOTABLE`` groups, which fill no bucket.  Cell -1
+    has the number of words.
     """
     def run(batches):
+        counts, n_groups, n_words = np.zeros(CELLS, dtype=np.int64), 0, 0
         for batch in batches:
             for part in slices(batch, "text", BATCH_BYTES):
                 words = split_words(part.column("text"))
                 hashes = sequence_hashes(word_hashes(words), size)
-                counts = np.bincount((hashes & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS)
-                cells = np.flatnonzero(counts > len(hashes) * FREQUENT / 2)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.append(cells, -1)), pa.array(np.append(counts[cells], len(words.starts)))], names=["cell", "n"])
+                counts += np.bincount((hashes & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS)
+                n_groups, n_words = n_groups + len(hashes), n_words + len(words.starts)
+        cells = np.flatnonzero(counts >= max(NOTABLE, n_groups * FREQUENT / 2))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.append(cells, -1)), pa.array(np.append(counts[cells], n_words))], names=["cell", "n"])
     return run
 
 
