@@ -102,7 +102,7 @@ def _pack(window: int, buckets: int, frequent_cells: np.ndarray, id_type: pa.Dat
     """Rows for the buckets: packed strings with the place each came from.
 
     Strings found several times in the batch are repeats already.  Their
-    places go out at once as finished spans, dealt evenly over extra buckets
+    places go out at once as finished spans, dealt by document over extra buckets
     that pass them on, and one copy still travels to meet other batches.
     """
     schema = _bucket_schema(id_type)
@@ -125,7 +125,7 @@ def _pack(window: int, buckets: int, frequent_cells: np.ndarray, id_type: pa.Dat
                 same = np.array([seen.setdefault(packed[a:b], i) for i, (a, b) in enumerate(
                     zip(at[begins].tolist(), (at[stops] - 1).tolist()))])
                 copies = np.bincount(same, minlength=len(same))
-                row = np.searchsorted(words.first, begins, side="right") - 1
+                row, deal = np.searchsorted(words.first, begins, side="right") - 1, part.column("deal").to_numpy()
                 place = begins - words.first[row]
                 bucket = (mix(minimisers) % np.uint64(buckets)).astype(np.int64)
                 sent = np.flatnonzero(copies)
@@ -139,7 +139,7 @@ def _pack(window: int, buckets: int, frequent_cells: np.ndarray, id_type: pa.Dat
                     out.append((int(bucket[own[0]]), own, copies[own] > 1, len(blob), pa.compress(blob, "zstd", asbytes=True)))
                 done = np.flatnonzero(copies[same] > 1)
                 for own in np.split(done, np.flatnonzero(np.diff(row[done])) + 1) if len(done) else ():
-                    out.append((buckets + int(minimisers[own[0]] % np.uint64(buckets)), own, None, 0, None))
+                    out.append((buckets + int(deal[row[own[0]]]) % buckets, own, None, 0, None))
                 yield _rows(out, part, row, place, windows + window - 1, schema)
     return run
 
@@ -270,7 +270,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     frequent, n_words = frequent_groups(rows, min(MINIMISER_WORDS, window))
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_words // TASK_WORDS)
     buckets = buckets or TASK_BUCKETS * tasks
-    packed = rows.mapInArrow(
+    packed = rows.withColumn("deal", F.xxhash64("doc")).mapInArrow(
         _pack(window, buckets, frequent, id_type),
         f"bucket long, docs array<{id_name}>, digests array<long>, places array<long>, sizes array<long>, "
         "settled array<boolean>, n_bytes long, packed binary")
