@@ -11,6 +11,9 @@ from cityflow.session import use_utc
 FIELD_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "header": "false",
                  "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+#: Bytes of small documents that one task reads.
+TASK_BYTES = 32 << 20
+
 
 def read_delimited(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Headerless ``;``-separated files with a fixed schema.
@@ -22,19 +25,22 @@ def read_delimited(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.options(**FIELD_OPTIONS).option("multiLine", "true").schema(schema).csv(folder)
 
 
-def _number_in_path(key: str):
-    return F.regexp_extract("_metadata.file_path", rf"/{key}=(-?[0-9]+)/", 1).cast("long").alias(key)
+def _number_in_path(key: str, path: str = "_metadata.file_path"):
+    return F.regexp_extract(path, rf"/{key}=(-?[0-9]+)/", 1).cast("long").alias(key)
 
 
 def read_documents(spark: SparkSession, folder: str, key: str) -> DataFrame:
     """One row per text file below ``folder``: its whole ``text``, and the
     number that its path gives as ``<key>=<number>``.
 
-    Spark passes over files of zero bytes, so an empty document needs at least
-    a line end to be seen.
+    A file of zero bytes is an empty document.  DataFrame readers pass over such
+    files, so these are read as Hadoop input, many small files to a task.
     """
-    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
-    return files.select(_number_in_path(key), F.col("value").alias("text"))
+    files = spark.sparkContext.newAPIHadoopFile(
+        folder, "org.apache.spark.input.WholeTextFileInputFormat", "org.apache.hadoop.io.Text", "org.apache.hadoop.io.Text",
+        conf={"mapreduce.input.fileinputformat.input.dir.recursive": "true",
+              "mapreduce.input.fileinputformat.split.maxsize": str(TASK_BYTES)})
+    return spark.createDataFrame(files, "path string, text string").select(_number_in_path(key, "path"), "text")
 
 
 def read_lists(spark: SparkSession, folder: str, key: str, item: str, kind: str = "int") -> DataFrame:

@@ -59,8 +59,10 @@ def test_documents_from_one_file_each(spark, scratch):
         os.makedirs(f"{scratch}/docs/doc_id={key}")
         with open(f"{scratch}/docs/doc_id={key}/text", "w", newline="") as f:
             f.write(body)
+    os.makedirs(f"{scratch}/docs/doc_id=5")
+    open(f"{scratch}/docs/doc_id=5/no_bytes", "w").close()
     got = text.catalogue(read_documents(spark, f"{scratch}/docs", "doc_id"))
-    assert sorted(tuple(r) for r in got.collect()) == [(1, "A title", 5), (2, "", 0), (3, "only", 1), (4, "", 1)]
+    assert sorted(tuple(r) for r in got.collect()) == [(1, "A title", 5), (2, "", 0), (3, "only", 1), (4, "", 1), (5, "", 0)]
 
 
 def test_agreement_of_listed_rankings(spark, scratch):
