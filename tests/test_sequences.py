@@ -97,3 +97,15 @@ def test_tracking_known_answer(spark, size):
     got = sq.hmm_tracking(seq).orderBy("t").collect()
     assert [round(r.p_now, 4) for r in got] == [0.8182, 0.1738, 0.7251, 0.1525, 0.7177]
     assert [r.p_lagged and round(r.p_lagged, 4) for r in got] == [0.7251, 0.2259, 0.6072, None, None]
+
+
+def test_policy_values_equal_matrix_sweeps(spark):
+    # "c" has no transition for action 0, so only its own reward counts.
+    moves = {("a", 0, "a"): .25, ("a", 0, "b"): .5, ("a", 0, "c"): .25, ("b", 0, "a"): 1.0, ("b", 1, "b"): 1.0, ("c", 1, "a"): 1.0}
+    reward = {"a": .5, "b": -1.0, "c": 2.0}
+    model = spark.createDataFrame([(*k, p) for k, p in moves.items()], "state string, action int, next_state string, p double")
+    value = dict.fromkeys(reward, 0.0)
+    for _ in range(6):
+        value = {s: reward[s] + .9 * sum(p * value[t] for (f, a, t), p in moves.items() if f == s and a == 0) for s in reward}
+    got = ep.evaluate_policy(model, spark.createDataFrame(list(reward.items()), "state string, R double"), sweeps=6)
+    assert {r.state: r.value for r in got.collect()} == pytest.approx(value)

@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -78,3 +80,10 @@ def test_radial_svm_separates_rings(spark):
     train, test = rows.where("point_id < 600"), rows.where("point_id >= 600")
     right = vx.radial_svm(train, test, gamma=1.0).join(test, "point_id").where("prediction = label").count()
     assert right >= 0.97 * 300
+
+
+def test_classification_metrics_known_answer(spark):
+    scored = spark.createDataFrame([(0, 0, [.8, .2]), (1, 1, [.5, .5]), (1, 0, [1.0, 0.0])], "actual int, prediction int, p array<double>")
+    got = vx.classification_metrics(scored, "actual", probs="p").first()
+    assert (got.n, round(got.accuracy, 6), round(got.error, 6)) == (3, .666667, .333333)
+    assert got.log_loss == pytest.approx(-(math.log(.8) + math.log(.5) + math.log(1e-15)) / 3)
