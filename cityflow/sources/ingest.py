@@ -2,9 +2,8 @@
 
 Each loader validates its input, sends bad rows to a quarantine table with a
 reason, and appends to the typed table only rows it does not already hold, so
-loading the same or overlapping input again adds nothing.  The anti-join
-against the existing table includes the partition column, which lets Spark
-prune the existing table to the partitions the new rows touch.
+loading the same or overlapping input again adds nothing.  Of the existing
+table, only the partitions that the new rows touch are read.
 """
 
 from __future__ import annotations
@@ -26,19 +25,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def touched_partitions(stored: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows of ``stored`` whose partition ``columns`` each have a value found
+    in ``rows``.  The values, such as the days of a delivery, become a filter
+    that skips all other folders."""
+    for column in columns:
+        values = [r[0] for r in rows.select(column).distinct().collect()]
+        known = F.col(column).isin([v for v in values if v is not None])
+        stored = stored.where(known | F.col(column).isNull() if None in values else known)
+    return stored
+
+
 def merge_new_rows(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
                    partition_by: list[str] | None = None) -> DataFrame:
     """Append rows whose ``keys`` are not yet in the Parquet table at ``path``.
 
     Keys compare NULL-safely.  Returns the table's contents.
     """
-    rows = rows.dropDuplicates(keys)
     if path_exists(spark, path):
-        existing = spark.read.parquet(path).select(*keys)
+        existing = touched_partitions(spark.read.parquet(path), rows, partition_by or []).select(*keys)
         cond = reduce(lambda a, b: a & b,
                       [rows[k].eqNullSafe(existing[k]) for k in keys])
         rows = rows.join(existing, cond, "left_anti")
-    writer = rows.write.mode("append")
+    writer = rows.dropDuplicates(keys).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

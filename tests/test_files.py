@@ -3,10 +3,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cityflow.operators import tables, text
 from cityflow.plans import bus_jobs
-from cityflow.sources import inference
+from cityflow.sources import inference, ingest
 from cityflow.sources.files import FIELD_OPTIONS, read_delimited, read_documents, read_lists
 from cityflow.sources.tables import table
 from cityflow.streaming import arrivals
@@ -99,3 +100,15 @@ def test_files_whose_types_differ_meet_in_the_wider_one(spark, scratch):
     got = spark.read.parquet(f"{scratch}/table").orderBy("file_name", "line_no").collect()
     assert [tuple(r)[2:] for r in got] == [(1, 2.0, " x", 9.0), (2, None, None, 8.0), (3, 4.5, "7", 1e20)]
     assert [tuple(r) for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == [("b", 2, "1;2")]
+
+
+def test_merge_reads_only_touched_days(spark, scratch):
+    rows = lambda *r: spark.createDataFrame(r, "id int, day string").withColumn("day", F.col("day").cast("date"))
+    first = rows((1, "2024-05-01"), (1, "2024-05-01"), (2, "2024-05-02"), (3, None))
+    ingest.merge_new_rows(spark, first, f"{scratch}/t", ["id", "day"], ["day"])
+    second = rows((2, "2024-05-02"), (4, "2024-05-02"), (3, None))
+    touched = ingest.touched_partitions(spark.read.parquet(f"{scratch}/t"), second, ["day"])
+    assert sorted(r.id for r in touched.collect()) == [2, 3]
+    got = ingest.merge_new_rows(spark, second, f"{scratch}/t", ["id", "day"], ["day"])
+    assert sorted(r.id for r in got.collect()) == [1, 2, 3, 4]
+    assert ingest.merge_new_rows(spark, second.limit(0), f"{scratch}/t", ["id", "day"], ["day"]).count() == 4
