@@ -1,8 +1,9 @@
 """Raster operators on cell tables ``(image_id, r, c, v)``.
 
 One plan serves many small rasters or one that outgrows a machine.  Filters
-with a kernel run on tiles (see ``tiles``); neighbour rules join each cell with
-a small table of offsets.  Borders either mirror (reflect-101: r = -1 reads
+with a kernel run on tiles (see ``tiles``); neighbour rules send each cell to
+the places around it.  Parquet packs grids so well that Spark takes a large table
+of cells for a small one, so joins of cells are told to merge and not to broadcast.  Borders either mirror (reflect-101: r = -1 reads
 r = 1, repeated for large kernels) or keep only positions inside the raster.
 Gaussian blurs are separable and run as two 1-D passes whose taps are folded by
 the mirror first, so a pass never has more taps than the raster has rows,
@@ -38,7 +39,7 @@ def literal_rows(rows: list[tuple], names: list[str]) -> Column:
 def with_dims(cells: DataFrame) -> DataFrame:
     """Add the raster height ``H`` and width ``W`` to every cell."""
     dims = cells.groupBy("image_id").agg((F.max("r") + 1).alias("H"), (F.max("c") + 1).alias("W"))
-    return cells.join(dims, "image_id")
+    return cells.join(dims.hint("merge"), "image_id")
 
 
 def reflect(x: Column, n: Column) -> Column:
@@ -49,6 +50,21 @@ def reflect(x: Column, n: Column) -> Column:
     return F.when(n <= 1, F.lit(0)).otherwise(F.when(p >= n, period - p).otherwise(p))
 
 
+def around(cells: DataFrame, sends: Column | None = None) -> DataFrame:
+    """Every cell's row at each place of the 3 by 3 cells around it, ``own``
+    only at its own; where ``sends`` is false, at its own place only.
+
+    Grouped by place, a cell meets its neighbours without a join.  Spark merges
+    most of them before the shuffle.  Places outside the raster have no row of
+    their own."""
+    def places(near):
+        return F.array(*[F.struct((F.col("r") + dr).alias("r"), (F.col("c") + dc).alias("c"), F.lit((dr, dc) == (0, 0)).alias("own"))
+                         for dr in near for dc in near])
+
+    to = places((-1, 0, 1)) if sends is None else F.when(sends, places((-1, 0, 1))).otherwise(places((0,)))
+    return cells.dropna(subset=KEY).withColumn("to", F.explode(to)).drop("r", "c").select("*", "to.*").drop("to")
+
+
 def neighbourhood(cells: DataFrame, radius: int = 1, include_centre: bool = False,
                   targets: DataFrame | None = None) -> DataFrame:
     """Pairs (target cell, source value) for every in-raster neighbour within
@@ -136,12 +152,9 @@ def mask(cells: DataFrame, threshold: int = 144) -> DataFrame:
 
 def neighbour_counts(cells: DataFrame, threshold: int = 144) -> DataFrame:
     """For each unmarked cell, the number of marked cells among its 8 neighbours."""
-    marked = mask(cells, threshold)
-    hits = neighbourhood(marked.select(*KEY, "v"), targets=cells).groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("n"))
-    unmarked = cells.where(F.col("v") < threshold).select(*KEY)
-    return (unmarked.join(hits, KEY, "left")
-            .select(*KEY, F.coalesce("n", F.lit(0)).cast("int").alias("n")))
+    places = around(cells, F.col("v") >= threshold).groupBy(*KEY).agg(
+        F.max(F.when(F.col("own"), F.col("v"))).alias("v"), F.count_if(~F.col("own")).cast("int").alias("n"))
+    return places.where(F.col("v") < threshold).select(*KEY, "n")
 
 
 def sobel(cells: DataFrame) -> DataFrame:
@@ -153,7 +166,7 @@ def laplacian_edges(cells: DataFrame) -> DataFrame:
     lap = correlate(cells, {"lap": LAPLACIAN})
     span = lap.groupBy("image_id").agg(F.min("lap").alias("lo"), F.max("lap").alias("hi"))
     edge = F.when(F.col("hi") > F.col("lo"), 255 * (F.col("lap") - F.col("lo")) / (F.col("hi") - F.col("lo")))
-    return lap.join(span, "image_id").select(*KEY, "lap", edge.alias("edge"))
+    return lap.join(span.hint("merge"), "image_id").select(*KEY, "lap", edge.alias("edge"))
 
 
 def gaussian_derivative_edges(cells: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -195,10 +208,9 @@ def scale_space_extrema(space: DataFrame, min_abs: float = 2.0, max_level: int =
 def local_maxima(cells: DataFrame, threshold: int = 200) -> DataFrame:
     """Interior cells above ``threshold`` and strictly above all 8 neighbours
     (an interior cell of a full grid is exactly one with 8 neighbours)."""
-    nb = neighbourhood(cells.select(*KEY, "v"))
-    stats = nb.groupBy(*KEY).agg(F.max("nv").alias("mx"), F.count(F.lit(1)).alias("k"))
-    return (cells.where(F.col("v") > threshold).join(stats, KEY)
-            .where((F.col("k") == 8) & (F.col("v") > F.col("mx"))).select(*KEY, "v"))
+    places = around(cells.select(*KEY, "v")).groupBy(*KEY).agg(
+        F.max(F.when(F.col("own"), F.col("v"))).alias("v"), F.max(F.when(~F.col("own"), F.col("v"))).alias("mx"), F.count_if(~F.col("own")).alias("k"))
+    return places.where((F.col("v") > threshold) & (F.col("k") == 8) & (F.col("v") > F.col("mx"))).select(*KEY, "v")
 
 
 def _gauss_window(radius: int, sigma: float) -> list[tuple[int, int, float]]:
@@ -213,7 +225,7 @@ def corner_scores(cells: DataFrame, radius: int = 2, sigma: float = 1.5) -> Data
     win = _gauss_window(radius, sigma)
     parts = [correlate(g.withColumn("v", F.col(c)), {c.upper(): win}, border="inside")
              for c in ("xx", "xy", "yy")]
-    t = parts[0].join(parts[1], KEY).join(parts[2], KEY)
+    t = parts[0].join(parts[1].hint("merge"), KEY).join(parts[2].hint("merge"), KEY)
     a, b, c = F.col("XX"), F.col("XY"), F.col("YY")
     return t.select(*KEY, ((a + c) / 2 - F.sqrt(((a - c) / 2) ** 2 + b * b)).alias("score"))
 
@@ -226,10 +238,10 @@ def dominant_orientation(cells: DataFrame, points: DataFrame, radius: int = 3,
     angle = F.pmod(F.degrees(F.atan2("gy", "gx")), F.lit(360.0))
     g = g.select("image_id", F.col("r").alias("sr"), F.col("c").alias("sc"),
                  "magnitude", F.pmod(F.floor(angle / (360 / bins)), F.lit(bins)).cast("int").alias("bin"))
-    around = points.select(*KEY, literal_rows(_gauss_window(radius, sigma), ["dr", "dc", "w"])
+    samples = points.select(*KEY, literal_rows(_gauss_window(radius, sigma), ["dr", "dc", "w"])
                            .alias("o")).select(*KEY, "o.*").select(
         *KEY, (F.col("r") + F.col("dr")).alias("sr"), (F.col("c") + F.col("dc")).alias("sc"), "w")
-    hist = (around.join(g, ["image_id", "sr", "sc"])
+    hist = (samples.join(g, ["image_id", "sr", "sc"])
             .groupBy(*KEY, "bin").agg(F.sum(F.col("magnitude") * F.col("w")).alias("weight")))
     best = hist.groupBy(*KEY).agg(F.min(F.struct((-F.col("weight")).alias("nw"), F.col("bin"))).alias("b"))
     return best.select(*KEY, F.col("b.bin").alias("bin"), (-F.col("b.nw")).alias("weight"))
@@ -444,7 +456,7 @@ def half_disc_contours(cells: DataFrame, s: int = 7, t: float = 0.0) -> DataFram
     inner = ((F.col("r") >= h) & (F.col("r") <= F.col("H") - 1 - (s - 1 - h))
              & (F.col("c") >= h) & (F.col("c") <= F.col("W") - 1 - (s - 1 - h)))
     best = F.greatest(*[F.col(f"d{k}") for k in range(4)])
-    return (cw.join(resp, KEY, "left")
+    return (cw.join(resp.hint("merge"), KEY, "left")
             .select(*KEY, (inner & (best > t)).alias("edge")))
 
 

@@ -121,6 +121,13 @@ def test_dominant_orientation_matches_numpy(spark, image):
         assert p.bin == bins.argmax() and np.isclose(p.weight, bins.max())
 
 
+@pytest.mark.parametrize("job", [raster_jobs.local_maxima, raster_jobs.neighbour_counts])
+def test_cells_are_never_broadcast(spark, small_dir, job, capsys):
+    job(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange hashpartitioning" in plan and "Broadcast" not in plan
+
+
 def _regions(mask):
     label = -np.ones(mask.shape, dtype=int)
     for r, c in zip(*np.nonzero(mask)):
