@@ -319,33 +319,28 @@ def histogram_mask(cells: DataFrame, band: tuple[int, int] = (100, 200), width:
             .select(*KEY, "peak"))
 
 
-def _erode(marked: DataFrame, cells: DataFrame) -> DataFrame:
-    """Cells whose whole in-raster 3x3 neighbourhood is marked."""
-    allc = cells.select(*KEY).withColumn("v", F.lit(1))
-    total = neighbourhood(allc, include_centre=True).groupBy(*KEY).agg(F.count(F.lit(1)).alias("k"))
-    inside = neighbourhood(marked.select(*KEY).withColumn("v", F.lit(1)), include_centre=True) \
-        .groupBy(*KEY).agg(F.count(F.lit(1)).alias("m"))
-    return total.join(inside, KEY).where(F.col("k") == F.col("m")).select(*KEY)
+def _dilate(marks: DataFrame) -> DataFrame:
+    """Mark (``on``) the cells with any marked cell in their in-raster 3x3 neighbourhood."""
+    places = around(marks, F.col("on")).groupBy(*KEY).agg(F.bool_or("on").alias("on"), F.bool_or("own").alias("inside"))
+    return places.where("inside").select(*KEY, "on")
 
 
-def _dilate(marked: DataFrame, cells: DataFrame) -> DataFrame:
-    """Cells with any marked cell in their in-raster 3x3 neighbourhood."""
-    return neighbourhood(marked.select(*KEY).withColumn("v", F.lit(1)), include_centre=True,
-                         targets=cells).select(*KEY).distinct()
+def _erode(marks: DataFrame) -> DataFrame:
+    """Mark (``on``) the cells whose whole in-raster 3x3 neighbourhood is marked."""
+    return _dilate(marks.withColumn("on", ~F.col("on"))).withColumn("on", ~F.col("on"))
+
+
+MORPHOLOGY = {"erosion": [_erode], "dilation": [_dilate], "opening": [_erode, _dilate], "closing": [_dilate, _erode]}
 
 
 def morphology(cells: DataFrame, op: str = "opening", threshold: int = 144) -> DataFrame:
     """Erosion, dilation, opening or closing of the mask, 3 by 3."""
-    m = mask(cells, threshold).select(*KEY)
-    if op == "erosion":
-        return _erode(m, cells)
-    if op == "dilation":
-        return _dilate(m, cells)
-    if op == "opening":
-        return _dilate(_erode(m, cells), cells)
-    if op == "closing":
-        return _erode(_dilate(m, cells), cells)
-    raise ValueError(f"unknown morphology operation: {op}")
+    if op not in MORPHOLOGY:
+        raise ValueError(f"unknown morphology operation: {op}")
+    marks = cells.select(*KEY, F.coalesce(F.col("v") >= threshold, F.lit(False)).alias("on"))
+    for step in MORPHOLOGY[op]:
+        marks = step(marks)
+    return marks.where("on").select(*KEY)
 
 
 def area_perimeter(cells: DataFrame, threshold: int = 144) -> DataFrame:

@@ -121,13 +121,27 @@ def test_dominant_orientation_matches_numpy(spark, image):
         assert p.bin == bins.argmax() and np.isclose(p.weight, bins.max())
 
 
-@pytest.mark.parametrize("job", [raster_jobs.local_maxima, raster_jobs.neighbour_counts])
+@pytest.mark.parametrize("job", [raster_jobs.local_maxima, raster_jobs.mask_opening, raster_jobs.neighbour_counts])
 def test_cells_are_never_broadcast(spark, small_dir, job, capsys):
     job(spark, small_dir).explain()
     plan = capsys.readouterr().out
     assert "Exchange hashpartitioning" in plan and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize("op", ["erosion", "dilation", "opening", "closing"])
+def test_morphology_matches_numpy(spark, image, op):
+    def step(marks, whole):
+        padded = np.pad(marks, 1, constant_values=whole)
+        near = np.stack([padded[a:a + marks.shape[0], b:b + marks.shape[1]] for a in range(3) for b in range(3)])
+        return near.all(axis=0) if whole else near.any(axis=0)
+
+    want = image >= 60
+    for whole in {"erosion": [True], "dilation": [False], "opening": [True, False], "closing": [False, True]}[op]:
+        want = step(want, whole)
+    got = {(x.r, x.c) for x in rs.morphology(_cells(spark, [image]), op, 60).collect()}
+    assert got == set(zip(*(x.tolist() for x in np.nonzero(want))))
+
+
 def _regions(mask):
     label = -np.ones(mask.shape, dtype=int)
     for r, c in zip(*np.nonzero(mask)):
