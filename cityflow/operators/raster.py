@@ -241,7 +241,7 @@ def dominant_orientation(cells: DataFrame, points: DataFrame, radius: int = 3,
     samples = points.select(*KEY, literal_rows(_gauss_window(radius, sigma), ["dr", "dc", "w"])
                            .alias("o")).select(*KEY, "o.*").select(
         *KEY, (F.col("r") + F.col("dr")).alias("sr"), (F.col("c") + F.col("dc")).alias("sc"), "w")
-    hist = (samples.join(g, ["image_id", "sr", "sc"])
+    hist = (samples.join(g.hint("merge"), ["image_id", "sr", "sc"])
             .groupBy(*KEY, "bin").agg(F.sum(F.col("magnitude") * F.col("w")).alias("weight")))
     best = hist.groupBy(*KEY).agg(F.min(F.struct((-F.col("weight")).alias("nw"), F.col("bin"))).alias("b"))
     return best.select(*KEY, F.col("b.bin").alias("bin"), (-F.col("b.nw")).alias("weight"))

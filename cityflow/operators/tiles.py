@@ -32,7 +32,7 @@ def gather_tiles(cells: DataFrame, reach: int, value: str) -> DataFrame:
     cell = F.struct(F.col("r").cast("int").alias("r"), F.col("c").cast("int").alias("c"), F.col(value).cast("double").alias("v"))
     sent = placed.select("image_id", cell.alias("cell"), _tiles_near(F.col("r"), reach).alias("tr"))
     sent = sent.select("*", _tiles_near(F.col("cell.c"), reach).alias("tc"))
-    return sent.groupBy("image_id", "tr", "tc").agg(F.collect_list("cell").alias("cells")).join(dims, "image_id")
+    return sent.groupBy("image_id", "tr", "tc").agg(F.collect_list("cell").alias("cells")).join(dims.hint("merge"), "image_id")
 
 
 def mirrored(x: np.ndarray, n: int) -> np.ndarray:
