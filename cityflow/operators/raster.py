@@ -314,7 +314,7 @@ def histogram_mask(cells: DataFrame, band: tuple[int, int] = (100, 200), width:
               .groupBy("image_id", "v").agg(F.count(F.lit(1)).alias("n")))
     peak = counts.groupBy("image_id").agg(
         F.min(F.struct((-F.col("n")).alias("n"), F.col("v"))).getField("v").alias("peak"))
-    return (cells.join(peak, "image_id")
+    return (cells.join(peak.hint("merge"), "image_id")
             .where((F.col("v") >= F.col("peak") - width) & (F.col("v") < F.col("peak") + width))
             .select(*KEY, "peak"))
 
