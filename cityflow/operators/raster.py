@@ -5,9 +5,7 @@ with a kernel run on tiles (see ``tiles``); neighbour rules send each cell to
 the places around it.  Parquet packs grids so well that Spark takes a large table
 of cells for a small one, so joins of cells are told to merge and not to broadcast.  Borders either mirror (reflect-101: r = -1 reads
 r = 1, repeated for large kernels) or keep only positions inside the raster.
-Gaussian blurs are separable and run as two 1-D passes whose taps are folded by
-the mirror first, so a pass never has more taps than the raster has rows,
-however wide the kernel.
+Gaussian blurs run on larger tiles (see ``scales``).
 """
 
 from __future__ import annotations
@@ -19,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cityflow.operators import scales
+from cityflow.operators.scales import gaussian_taps
 from cityflow.operators.tiles import correlate
 from cityflow.session import cut_lineage, ship_package
 
@@ -87,14 +87,6 @@ SOBEL_Y = [(dc, dr, w) for dr, dc, w in SOBEL_X]
 LAPLACIAN = [(0, 0, 4), (-1, 0, -1), (1, 0, -1), (0, -1, -1), (0, 1, -1)]
 
 
-def gaussian_taps(sigma: float) -> list[tuple[int, float]]:
-    """1-D Gaussian taps truncated at ceil(3 sigma), normalised to sum 1."""
-    radius = math.ceil(3 * sigma)
-    w = [math.exp(-(d * d) / (2 * sigma * sigma)) for d in range(-radius, radius + 1)]
-    s = sum(w)
-    return [(d, x / s) for d, x in zip(range(-radius, radius + 1), w)]
-
-
 def derivative_of_gaussian(sigma: float = 1.0):
     radius = math.ceil(3 * sigma)
     kx, ky = [], []
@@ -106,42 +98,10 @@ def derivative_of_gaussian(sigma: float = 1.0):
     return kx, ky
 
 
-def _fold(n: int, taps: list[tuple[int, float]]) -> list[tuple[int, int, float]]:
-    """(target, source, weight) for a mirrored 1-D pass over n positions."""
-    out: dict[tuple[int, int], float] = {}
-    for t in range(n):
-        for d, w in taps:
-            x = t + d
-            if n == 1:
-                s = 0
-            else:
-                p = x % (2 * (n - 1))
-                s = 2 * (n - 1) - p if p >= n else p
-            out[(t, s)] = out.get((t, s), 0.0) + w
-    return [(t, s, w) for (t, s), w in out.items()]
-
-
 def gaussian_levels(cells: DataFrame, sigmas: list[float]) -> DataFrame:
     """Mirrored Gaussian blur of every cell at each sigma: (image_id, r, c,
-    level, blurred), as a row pass then a column pass with folded taps."""
-    spark = cells.sparkSession
-    cw = with_dims(cells)
-    sizes = sorted({x for row in cw.select("H", "W").distinct().collect() for x in row})
-    rows = []
-    for level, sigma in enumerate(sigmas):
-        taps = gaussian_taps(sigma)
-        for n in sizes:
-            rows += [(level, n, t, s, w) for t, s, w in _fold(n, taps)]
-    fold = spark.createDataFrame(rows, "level int, n int, t int, s int, wt double")
-    by_r = (cw.join(F.broadcast(fold), (cw["H"] == fold["n"]) & (cw["r"] == fold["s"]))
-            .groupBy("image_id", "level", F.col("t").alias("r"), "c", "W")
-            .agg(F.sum(F.col("wt") * F.col("v")).alias("v")))
-    fold_c = fold.select(F.col("level").alias("level"), F.col("n").alias("W"),
-                         F.col("s").alias("c"), F.col("t").alias("tc"), F.col("wt"))
-    by_c = (by_r.join(F.broadcast(fold_c), ["level", "W", "c"])
-            .groupBy("image_id", F.col("tc").alias("c"), "r", "level")
-            .agg(F.sum(F.col("wt") * F.col("v")).alias("blurred")))
-    return by_c.select("image_id", "r", "c", F.col("level").cast("int"), "blurred")
+    level, blurred)."""
+    return scale_space(cells, sigmas).drop("dog")
 
 
 # ---------------------------------------------------------------- operators
@@ -180,9 +140,7 @@ SCALE_SIGMAS = [2 ** (k / 2) for k in range(12)]
 
 def scale_space(cells: DataFrame, sigmas: list[float] = SCALE_SIGMAS) -> DataFrame:
     """Blurs at every level and the difference to the next level (NULL at the last)."""
-    blurred = gaussian_levels(cells, sigmas)
-    w = Window.partitionBy(*KEY).orderBy("level")
-    return blurred.withColumn("dog", F.lead("blurred").over(w) - F.col("blurred"))
+    return scales.blur_levels(cells, sigmas)
 
 
 def scale_space_extrema(space: DataFrame, min_abs: float = 2.0, max_level: int = 10) -> DataFrame:

@@ -18,9 +18,9 @@ from cityflow.session import ship_package
 SIDE = 32
 
 
-def _tiles_near(x: Column, reach: int) -> Column:
-    """Numbers of the tiles that need position ``x``."""
-    tile = lambda at: F.floor(at / SIDE).cast("int")
+def tiles_near(name: str, reach: int, side: int = SIDE) -> Column:
+    """Numbers of the tiles that need the position in column ``name``."""
+    x, tile = F.col(name), lambda at: F.floor(at / side).cast("int")
     return F.explode(F.sequence(F.greatest(tile(x - reach), F.lit(0)), tile(x + reach)))
 
 
@@ -30,8 +30,8 @@ def gather_tiles(cells: DataFrame, reach: int, value: str) -> DataFrame:
     placed = cells.where("image_id is not null and r is not null and c is not null")
     dims = placed.groupBy("image_id").agg((F.max("r") + 1).alias("H"), (F.max("c") + 1).alias("W"))
     cell = F.struct(F.col("r").cast("int").alias("r"), F.col("c").cast("int").alias("c"), F.col(value).cast("double").alias("v"))
-    sent = placed.select("image_id", cell.alias("cell"), _tiles_near(F.col("r"), reach).alias("tr"))
-    sent = sent.select("*", _tiles_near(F.col("cell.c"), reach).alias("tc"))
+    sent = placed.select("image_id", cell.alias("cell"), tiles_near("r", reach).alias("tr"))
+    sent = sent.select("*", tiles_near("cell.c", reach).alias("tc"))
     return sent.groupBy("image_id", "tr", "tc").agg(F.collect_list("cell").alias("cells")).join(dims.hint("merge"), "image_id")
 
 
