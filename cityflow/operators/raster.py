@@ -146,21 +146,8 @@ def scale_space(cells: DataFrame, sigmas: list[float] = SCALE_SIGMAS) -> DataFra
 def scale_space_extrema(space: DataFrame, min_abs: float = 2.0, max_level: int = 10) -> DataFrame:
     """Interior cells at levels 1..max_level-1 whose DoG is strictly above or
     below all 26 neighbours across adjacent levels, with |dog| > min_abs."""
-    dog = space.where((F.col("level") <= max_level) & F.col("dog").isNotNull()).select(
-        *KEY, "level", "dog")
-    offs = [(dl, dr, dc) for dl in (-1, 0, 1) for dr in (-1, 0, 1) for dc in (-1, 0, 1)
-            if (dl, dr, dc) != (0, 0, 0)]
-    sent = dog.select(*KEY, "level", "dog", literal_rows(offs, ["dl", "dr", "dc"]).alias("o")).select(
-        *KEY, "level", "dog", "o.*").select(
-        "image_id", (F.col("r") + F.col("dr")).alias("r"), (F.col("c") + F.col("dc")).alias("c"),
-        (F.col("level") + F.col("dl")).alias("level"), F.col("dog").alias("nd"))
-    stats = sent.groupBy(*KEY, "level").agg(F.max("nd").alias("mx"), F.min("nd").alias("mn"),
-                                            F.count(F.lit(1)).alias("k"))
-    cand = dog.where((F.col("level") >= 1) & (F.col("level") <= max_level - 1)
-                     & (F.abs("dog") > min_abs))
-    j = cand.join(stats, KEY + ["level"])
-    return j.where((F.col("k") == 26) & ((F.col("dog") > F.col("mx")) | (F.col("dog") < F.col("mn")))) \
-        .select(*KEY, "level", "dog")
+    dog = space.where((F.col("level") <= max_level) & F.col("dog").isNotNull()).select(*KEY, "level", "dog")
+    return scales.extrema(dog, min_abs, max_level)
 
 
 def local_maxima(cells: DataFrame, threshold: int = 200) -> DataFrame:

@@ -85,3 +85,30 @@ def blur_levels(cells: DataFrame, sigmas: list[float]) -> DataFrame:
     kind = cells.schema["image_id"].dataType.simpleString()
     return by_tile(cells.select("image_id", "r", "c", "v"), reach).applyInArrow(
         run, f"image_id {kind}, r int, c int, level int, blurred double, dog double")
+
+
+def extrema(dog: DataFrame, min_abs: float, max_level: int) -> DataFrame:
+    """Cells at levels 1 to ``max_level`` - 1 whose ``dog`` exceeds ``min_abs`` and
+    is strictly above or below all 26 values around it, none of them missing."""
+    def run(key, table):
+        r, c, level, value = (table[name].to_numpy() for name in ("r", "c", "level", "dog"))
+        low = r.min(), c.min()
+        grid = np.full((max_level + 1, r.max() - low[0] + 1, c.max() - low[1] + 1), np.nan)
+        grid[level, r - low[0], c - low[1]] = value
+        if min(grid.shape) < 3:
+            return table.slice(0, 0).select(["image_id", "r", "c", "level", "dog"])
+        inner = grid[1:-1, 1:-1, 1:-1]
+        above, below = np.abs(inner) > min_abs, np.abs(inner) > min_abs
+        for at in np.ndindex(3, 3, 3):
+            if at != (1, 1, 1):
+                near = grid[tuple(slice(a, a + n) for a, n in zip(at, inner.shape))]
+                above &= inner > near
+                below &= inner < near
+        level, r, c = (x + 1 for x in np.nonzero(above | below))
+        value, r, c = grid[level, r, c], r + low[0], c + low[1]
+        own = (r // SIDE == key[1].as_py()) & (c // SIDE == key[2].as_py())
+        return pa.table({"image_id": pa.repeat(key[0], int(own.sum())), "r": r[own].astype(np.int32), "c": c[own].astype(np.int32),
+                         "level": level[own].astype(np.int32), "dog": value[own]})
+
+    kind = dog.schema["image_id"].dataType.simpleString()
+    return by_tile(dog, 1).applyInArrow(run, f"image_id {kind}, r int, c int, level int, dog double")
