@@ -42,14 +42,6 @@ def with_dims(cells: DataFrame) -> DataFrame:
     return cells.join(dims.hint("merge"), "image_id")
 
 
-def reflect(x: Column, n: Column) -> Column:
-    """Mirror a coordinate into [0, n) without repeating the edge cell,
-    repeatedly for offsets larger than the raster."""
-    period = 2 * (n - 1)
-    p = F.pmod(x, F.greatest(period, F.lit(1)))
-    return F.when(n <= 1, F.lit(0)).otherwise(F.when(p >= n, period - p).otherwise(p))
-
-
 def around(cells: DataFrame, sends: Column | None = None) -> DataFrame:
     """Every cell's row at each place of the 3 by 3 cells around it, ``own``
     only at its own; where ``sends`` is false, at its own place only.
@@ -192,42 +184,10 @@ def dominant_orientation(cells: DataFrame, points: DataFrame, radius: int = 3,
     return best.select(*KEY, F.col("b.bin").alias("bin"), (-F.col("b.nw")).alias("weight"))
 
 
-def _scaled_window(levels: int) -> list[tuple[int, int, int, float]]:
-    """(level, dr, dc, weight) of the 49 samples around a keypoint, spread and
-    weighted by the level's sigma."""
-    rows = []
-    for level, sigma in enumerate(SCALE_SIGMAS[:levels]):
-        steps = [math.ceil(1.5 * i * sigma) for i in range(-3, 4)]
-        rows += [(level, dr, dc, math.exp(-2 * (dr * dr + dc * dc) / (9 * sigma * sigma))) for dr in steps for dc in steps]
-    return rows
-
-
 def oriented_keypoints(cells: DataFrame) -> DataFrame:
     """Keypoints across scales, each with the dominant orientation, in tens of
-    degrees, of the blurred gradients around it.
-
-    Only the cells that some keypoint samples get a gradient.  Gradients are
-    rounded to 1e-9 grey levels, so that rounding errors don't choose a bin.
-    """
-    space = cut_lineage(scale_space(cells))
-    points = cut_lineage(scale_space_extrema(space).select(*KEY, "level"))
-    window = cells.sparkSession.createDataFrame(_scaled_window(10), "level int, dr int, dc int, weight double")
-    r, c = F.col("r") + F.col("dr"), F.col("c") + F.col("dc")
-    dims = cells.groupBy("image_id").agg((F.max("r") + 1).alias("H"), (F.max("c") + 1).alias("W"))
-    samples = points.join(F.broadcast(window), "level").join(dims, "image_id").withColumns({"sr": r, "sc": c}).where(
-        "sr >= 0 and sc >= 0 and sr < H and sc < W")
-    sides = [(0, 1, 1, 0), (0, -1, -1, 0), (1, 0, 0, 1), (-1, 0, 0, -1)]
-    reads = samples.withColumn("o", literal_rows(sides, ["nr", "nc", "x", "y"])).select(
-        *KEY, "level", "dr", "dc", "weight", "o.x", "o.y", reflect(F.col("sr") + F.col("o.nr"), F.col("H")).alias("sr"),
-        reflect(F.col("sc") + F.col("o.nc"), F.col("W")).alias("sc"))
-    blurred = space.select("image_id", "level", F.col("r").alias("sr"), F.col("c").alias("sc"), "blurred")
-    slopes = reads.join(blurred, ["image_id", "level", "sr", "sc"]).groupBy(*KEY, "level", "dr", "dc", "weight").agg(
-        F.round(F.sum(F.col("x") * F.col("blurred")), 9).alias("gx"), F.round(F.sum(F.col("y") * F.col("blurred")), 9).alias("gy"))
-    angle = F.pmod(F.degrees(F.atan2("gy", "gx")), F.lit(360.0))
-    bins = slopes.withColumn("bin", (F.floor(angle / 10) % 36).cast("int")).groupBy(*KEY, "level", "bin").agg(
-        F.round(F.sum(F.hypot("gx", "gy") * F.col("weight")), 9).alias("total"))
-    best = bins.groupBy(*KEY, "level").agg(F.min(F.struct(-F.col("total"), "bin")).getField("bin").alias("bin"))
-    return best.select(*KEY, "level", (F.col("bin") * 10).alias("orientation"))
+    degrees, of the blurred gradients around it."""
+    return scales.orient(cells, scale_space_extrema(scale_space(cells)), SCALE_SIGMAS[:10])
 
 
 def match_template(cells: DataFrame, template: list[tuple[int, int, float]]) -> DataFrame:

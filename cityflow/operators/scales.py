@@ -112,3 +112,43 @@ def extrema(dog: DataFrame, min_abs: float, max_level: int) -> DataFrame:
 
     kind = dog.schema["image_id"].dataType.simpleString()
     return by_tile(dog, 1).applyInArrow(run, f"image_id {kind}, r int, c int, level int, dog double")
+
+
+def _orientations(tile: Tile, r: np.ndarray, c: np.ndarray, sigma: float, margin: int) -> np.ndarray:
+    """Dominant direction, in tens of degrees, of the blurred gradients at the 49
+    samples around each point.  Gradients are rounded to 1e-9 grey levels, so that
+    rounding errors don't choose a bin."""
+    blurred, (height, width) = tile.blurred(sigma, margin), tile.size
+    (top, _), (left, _) = tile.span(margin)
+    steps = np.array([math.ceil(1.5 * i * sigma) for i in range(-3, 4)])
+    dr, dc = (x.ravel() for x in np.meshgrid(steps, steps, indexing="ij"))
+    point, sample = np.nonzero((r[:, None] + dr >= 0) & (r[:, None] + dr < height) & (c[:, None] + dc >= 0) & (c[:, None] + dc < width))
+    y, x = r[point] + dr[sample], c[point] + dc[sample]
+    read = lambda y, x: blurred[mirrored(y, height) - top, mirrored(x, width) - left]
+    gx, gy = np.round(read(y, x + 1) - read(y, x - 1), 9), np.round(read(y + 1, x) - read(y - 1, x), 9)
+    weight = np.hypot(gx, gy) * np.exp(-2 * (dr ** 2 + dc ** 2) / (9 * sigma ** 2))[sample]
+    bins = np.zeros((len(r), 36))
+    np.add.at(bins, (point, (np.degrees(np.arctan2(gy, gx)) % 360 // 10).astype(int) % 36), weight)
+    return np.round(bins, 9).argmax(axis=1)
+
+
+def orient(cells: DataFrame, points: DataFrame, sigmas: list[float]) -> DataFrame:
+    """Add to each point (``image_id``, ``r``, ``c``, ``level``) its ``orientation``
+    in degrees, a multiple of 10."""
+    margin = math.ceil(4.5 * max(sigmas)) + 1
+    reach = margin + math.ceil(3 * max(sigmas))
+    kind = cells.schema["image_id"].dataType.simpleString()
+    names = ["image_id", "r", "c", "level"]
+
+    def run(key, around, found):
+        found = found.select(names)
+        angle = np.zeros(len(found), np.int32)
+        if len(found):
+            tile = Tile(key, around, reach)
+            r, c, level = (found[name].to_numpy() for name in names[1:])
+            for k in np.unique(level):
+                angle[level == k] = 10 * _orientations(tile, r[level == k], c[level == k], sigmas[k], margin)
+        return found.append_column("orientation", pa.array(angle))
+
+    return by_tile(cells.select("image_id", "r", "c", "v"), reach).cogroup(by_tile(points.select(*names), 0)).applyInArrow(
+        run, f"image_id {kind}, r int, c int, level int, orientation int")

@@ -123,7 +123,7 @@ def test_dominant_orientation_matches_numpy(spark, image):
 
 @pytest.mark.parametrize("job", [raster_jobs.local_maxima, raster_jobs.mask_opening, raster_jobs.dominant_orientation,
                                  raster_jobs.histogram_mask, raster_jobs.neighbour_counts, raster_jobs.gaussian_scale_space,
-                                 raster_jobs.scale_space_extrema])
+                                 raster_jobs.scale_space_extrema, raster_jobs.oriented_keypoints])
 def test_cells_are_never_broadcast(spark, small_dir, job, capsys):
     job(spark, small_dir).explain()
     plan = capsys.readouterr().out
@@ -253,3 +253,28 @@ def test_oriented_keypoints_match_numpy(spark):
                     angle = np.degrees(np.arctan2(gy[y, x], gx[y, x])) % 360
                     bins[int(angle // 10) % 36] += np.hypot(gx[y, x], gy[y, x]) * np.exp(-2 * (dr ** 2 + dc ** 2) / (9 * sigma ** 2))
         assert got[p.r, p.c, p.level] == 10 * bins.argmax()
+
+
+def test_scale_space_reaches_over_tile_borders(spark):
+    r, c = np.mgrid[:300, :12]
+    bumps = [np.exp(-((r - y) ** 2 + (c - 6) ** 2) / 14) for y in (100, 250, 256, 262)]
+    img = np.round(60 + 150 * sum(bumps) + np.random.default_rng(4).integers(0, 9, r.shape)).astype(int)  # made-up test raster
+    space = rs.scale_space(_cells(spark, [img])).persist()
+    levels = np.stack([_grid(space.where(f"level = {k}"), "blurred", img.shape) for k in range(12)])
+    for k in (0, 5):
+        w = np.array([t for _, t in rs.gaussian_taps(rs.SCALE_SIGMAS[k])])
+        assert np.allclose(levels[k], _correlate(img, np.outer(w, w)))
+    dog, want = np.diff(levels, axis=0), set()
+    for k, y, x in np.ndindex(9, 298, 10):
+        near = dog[k:k + 3, y:y + 3, x:x + 3]
+        at = near[1, 1, 1]
+        if abs(at) > 2 and at in (near.max(), near.min()) and (near == at).sum() == 1:
+            want.add((y + 1, x + 1, k + 1))
+    assert any(y > 250 for y, _, _ in want)
+    assert {(p.r, p.c, p.level) for p in rs.scale_space_extrema(space).collect()} == want
+    # A keypoint's orientation doesn't depend on where the tiles are cut.
+    turned = {(p.r, p.c, p.level): p.orientation for p in rs.oriented_keypoints(_cells(spark, [img])).collect()}
+    moved = {(p.r - 150, p.c, p.level): p.orientation for p in rs.oriented_keypoints(
+        _cells(spark, [np.pad(img, ((150, 0), (0, 0)), mode="reflect")])).collect()}
+    assert set(turned) == want and {k: v for k, v in moved.items() if k in want and k[0] > 200 and k[2] < 5} == {
+        k: v for k, v in turned.items() if k[0] > 200 and k[2] < 5}
