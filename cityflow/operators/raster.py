@@ -57,21 +57,6 @@ def around(cells: DataFrame, sends: Column | None = None) -> DataFrame:
     return cells.dropna(subset=KEY).withColumn("to", F.explode(to)).drop("r", "c").select("*", "to.*").drop("to")
 
 
-def neighbourhood(cells: DataFrame, radius: int = 1, include_centre: bool = False,
-                  targets: DataFrame | None = None) -> DataFrame:
-    """Pairs (target cell, source value) for every in-raster neighbour within
-    ``radius`` rows and columns: each source cell of ``cells`` is sent to the
-    targets it neighbours, then kept only where that target exists in
-    ``targets`` (by default the source cells themselves)."""
-    offs = [(dr, dc) for dr in range(-radius, radius + 1) for dc in range(-radius, radius + 1)
-            if include_centre or (dr, dc) != (0, 0)]
-    sent = cells.select(*KEY, "v", literal_rows(offs, ["dr", "dc"]).alias("o")).select(
-        *KEY, "v", "o.*").select(
-        "image_id", (F.col("r") + F.col("dr")).alias("r"), (F.col("c") + F.col("dc")).alias("c"),
-        F.col("v").alias("nv"), "dr", "dc")
-    return sent.join((cells if targets is None else targets).select(*KEY), KEY)
-
-
 # ---------------------------------------------------------------- kernels
 
 SOBEL_X = [(dr, dc, dc * (2 if dr == 0 else 1)) for dr in (-1, 0, 1) for dc in (-1, 0, 1) if dc]
@@ -284,13 +269,11 @@ def connected_regions(cells: DataFrame, threshold: int = 144, max_rounds: int =
     labels = m.withColumn("label", (F.col("r") * 1000 + F.col("c")).cast("int"))
     labels = cut_lineage(labels)
     for _ in range(max_rounds):
-        nb = neighbourhood(labels.withColumnRenamed("label", "v"), include_centre=False) \
-            .groupBy(*KEY).agg(F.min("nv").alias("nl"))
-        step = labels.join(nb, KEY, "left").select(
-            *KEY, "label", F.least("label", F.coalesce("nl", "label")).alias("l1"))
+        step = around(labels).groupBy(*KEY).agg(
+            F.min(F.when(F.col("own"), F.col("label"))).alias("label"), F.min("label").alias("l1")).where("label is not null")
         keys = labels.select("image_id", (F.col("r") * 1000 + F.col("c")).cast("int").alias("l1"),
                              F.col("label").alias("l2"))
-        new = (step.join(keys, ["image_id", "l1"], "left")
+        new = (step.join(keys.hint("merge"), ["image_id", "l1"], "left")
                .select(*KEY, F.least("l1", F.coalesce("l2", "l1")).alias("new"), "label")
                .select(*KEY, F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("changed")))
         new = cut_lineage(new)
@@ -302,7 +285,7 @@ def connected_regions(cells: DataFrame, threshold: int = 144, max_rounds: int =
     area = labels.groupBy("image_id", "label").agg(F.count(F.lit(1)).cast("int").alias("area"))
     w = Window.partitionBy("image_id").orderBy(F.col("area").desc(), F.col("label").asc())
     ranked = area.withColumn("region_rank", F.row_number().over(w).cast("int"))
-    return (labels.join(ranked, ["image_id", "label"])
+    return (labels.join(ranked.hint("merge"), ["image_id", "label"])
             .select(*KEY, F.col("label").alias("region"), "area", "region_rank"))
 
 

@@ -123,7 +123,7 @@ def test_dominant_orientation_matches_numpy(spark, image):
 
 @pytest.mark.parametrize("job", [raster_jobs.local_maxima, raster_jobs.mask_opening, raster_jobs.dominant_orientation,
                                  raster_jobs.histogram_mask, raster_jobs.neighbour_counts, raster_jobs.gaussian_scale_space,
-                                 raster_jobs.scale_space_extrema, raster_jobs.oriented_keypoints])
+                                 raster_jobs.scale_space_extrema, raster_jobs.oriented_keypoints, raster_jobs.connected_regions])
 def test_cells_are_never_broadcast(spark, small_dir, job, capsys):
     job(spark, small_dir).explain()
     plan = capsys.readouterr().out
