@@ -47,6 +47,11 @@ def test_mlp_keeps_best_validation_epoch(split):
     assert all(h["valid_loss"] > 0 for h in fitted.history)
 
 
+def test_mlp_history_makes_a_table(spark, split):
+    history = spark.createDataFrame(lr.fit_mlp(split[0], epochs=1).history)
+    assert dict(history.dtypes) == {"epoch": "bigint", "train_loss": "double", "valid_loss": "double"}
+
+
 def test_mlp_does_not_depend_on_partitions(split):
     train, test, _ = split
     one, many = (lr.fit_mlp(train.repartition(n), epochs=2).score(test).toPandas().set_index("record_id")["p1"] for n in (1, 7))
