@@ -82,14 +82,15 @@ def shortest_paths(edges: DataFrame, source: int, weight: str = "metres") -> Dat
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """All (src, dst) joined by a directed path, found by semi-naive rounds:
-    each round extends only the pairs discovered in the previous one."""
+    each round extends only the pairs discovered in the previous one.  Pairs pack
+    well on disk and look small to Spark, so joins are told not to broadcast them."""
     links = edges.select("src", "dst").distinct().cache()
     reach = links
     delta = links
     while True:
-        step = (delta.alias("d").join(links.alias("l"), F.col("d.dst") == F.col("l.src"))
+        step = (delta.alias("d").join(links.hint("merge").alias("l"), F.col("d.dst") == F.col("l.src"))
                 .select(F.col("d.src").alias("src"), F.col("l.dst").alias("dst")).distinct()
-                .join(reach, ["src", "dst"], "left_anti"))
+                .join(reach.hint("merge"), ["src", "dst"], "left_anti"))
         step = cut_lineage(step)
         if step.isEmpty():
             break
