@@ -26,15 +26,18 @@ def read_delimited(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 def _number_in_path(key: str, path: str = "_metadata.file_path"):
-    return F.regexp_extract(path, rf"/{key}=(-?[0-9]+)/", 1).cast("long").alias(key)
+    return F.regexp_extract(path, rf"/{key}=(-?[0-9]+)[/.]", 1).cast("long").alias(key)
 
 
 def read_documents(spark: SparkSession, folder: str, key: str) -> DataFrame:
     """One row per text file below ``folder``: its whole ``text``, and the
-    number that its path gives as ``<key>=<number>``.
+    number that its path gives as ``<key>=<number>``, a folder or a file's name.
 
     A file of zero bytes is an empty document.  DataFrame readers pass over such
-    files, so these are read as Hadoop input, many small files to a task.
+    files, so these are read as Hadoop input, many small files to a task.  For
+    many files on a local disk give a pattern that matches the files themselves,
+    such as ``folder/*``: below a folder, Hadoop starts a process to look up each
+    file's permissions.
     """
     files = spark.sparkContext.newAPIHadoopFile(
         folder, "org.apache.spark.input.WholeTextFileInputFormat", "org.apache.hadoop.io.Text", "org.apache.hadoop.io.Text",

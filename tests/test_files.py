@@ -66,6 +66,15 @@ def test_documents_from_one_file_each(spark, scratch):
     assert sorted(tuple(r) for r in got.collect()) == [(1, "A title", 5), (2, "", 0), (3, "only", 1), (4, "", 1), (5, "", 0)]
 
 
+def test_documents_are_read_by_file_name(spark, scratch):
+    for key, body in {1: "A title\nsome words", -2: ""}.items():
+        with open(f"{scratch}/doc_id={key}.txt", "w") as f:
+            f.write(body)
+    for files in (scratch, f"{scratch}/*"):
+        got = read_documents(spark, files, "doc_id").collect()
+        assert sorted(tuple(r) for r in got) == [(-2, ""), (1, "A title\nsome words")]
+
+
 def test_agreement_of_listed_rankings(spark, scratch):
     lists = {1: [5, 6, 7, 5], 2: [5, 6, 7], 3: [7, 6, 5], 4: [99]}
     for person, movies in lists.items():
