@@ -7,12 +7,17 @@ natural key and is compared exactly as stored.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Wall-clock layout of ``date_status`` in the feed.
 READING_TIME_FORMAT = "dd-MM-yyyy HH:mm:ss"
 
+#: Readings that a task orders in memory, as a mean over tasks.
+READINGS_PER_TASK = 250_000
+
 
 def reading_time(col: Column | str) -> Column:
     """Parse a feed time string as UTC wall clock; NULL when it does not parse."""
@@ -43,8 +48,11 @@ def usable_by_station_day(raw: DataFrame, day: str | None = None) -> DataFrame:
     Repartitioning on the window key first lets both the repeat removal and
     the per-station-day window run on that one shuffle.  A (station, day)
     group holds at most one day of polls, so no group grows with the data.
+    The number of partitions follows the number of readings, which compress so
+    well that partitions sized by their bytes would hold millions of them.
     """
     df = usable(timed_readings(raw))
     if day is not None:
         df = df.where(F.col("day") == F.lit(day).cast("date"))
-    return df.repartition("name", "day").dropDuplicates()
+    parts = max(raw.sparkSession.sparkContext.defaultParallelism, math.ceil(raw.count() / READINGS_PER_TASK))
+    return df.repartition(parts, "name", "day").dropDuplicates()

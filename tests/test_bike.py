@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from cityflow.operators import bike
 from cityflow.plans import bike_jobs
+from cityflow.sources import bike as bike_source
 from cityflow.sources.tables import table
 from oracle import assert_same
 
@@ -26,6 +28,13 @@ def test_matches_sql(spark, data_root, query, sql, which):
     assert_same(query(table(spark, d, "bike_readings")), d, sql)
 
 
+def test_tasks_hold_a_bounded_number_of_readings(spark, data_root, monkeypatch):
+    monkeypatch.setattr(bike_source, "READINGS_PER_TASK", 500)
+    rows = bike_source.usable_by_station_day(table(spark, f"{data_root}/sf0.01", "bike_readings"))
+    per_task = rows.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert len(per_task) > 50 and per_task.max() < 2000
+
+
 def _readings(spark, rows):
     cols = "status int, name string, longitude float, latitude float, date_status string, bikes_available int, docks_available int"
     return spark.createDataFrame(rows, cols)
