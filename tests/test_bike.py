@@ -28,9 +28,12 @@ def test_matches_sql(spark, data_root, query, sql, which):
     assert_same(query(table(spark, d, "bike_readings")), d, sql)
 
 
-def test_tasks_hold_a_bounded_number_of_readings(spark, data_root, monkeypatch):
+def test_tasks_hold_a_bounded_number_of_readings(spark, monkeypatch):
     monkeypatch.setattr(bike_source, "READINGS_PER_TASK", 500)
-    rows = bike_source.usable_by_station_day(table(spark, f"{data_root}/sf0.01", "bike_readings"))
+    raw = spark.range(30_000).selectExpr(
+        "0 AS status", "concat('Stop ', id % 300) AS name", "int(id % 7) AS bikes_available",
+        "date_format(timestamp '2024-05-01' + make_interval(0, 0, 0, 0, 0, id), 'dd-MM-yyyy HH:mm:ss') AS date_status")
+    rows = bike_source.usable_by_station_day(raw)
     per_task = rows.groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert len(per_task) > 50 and per_task.max() < 2000
 
