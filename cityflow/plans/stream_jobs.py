@@ -18,6 +18,8 @@ from cityflow.sources.ingest import path_exists
 from cityflow.streaming import arrivals
 
 TABLE = "bus_arrivals"
+#: Parts of a state that holds one row per day.
+DAY_STATE_PARTS = 4
 
 
 def arrival_stream(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
@@ -29,6 +31,17 @@ def arrival_stream(spark: SparkSession, base_dir: str, max_files: int | None = N
                                 max_files=max_files)
 
 
+def few_parts(spark: SparkSession) -> SparkSession:
+    """A session whose streams keep their state in ``DAY_STATE_PARTS`` parts.
+
+    Every batch reads and writes all parts, empty ones too.  Where batches are
+    many and each adds at most a row per day, that would be most of the work.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", DAY_STATE_PARTS)
+    return use_utc(session)
+
+
 def _run_dir(spark: SparkSession, job: str, base_dir: str) -> str:
     return os.path.join(output_path(spark, job, base_dir), uuid.uuid4().hex)
 
@@ -73,7 +86,7 @@ def stream_mean_wait(spark: SparkSession, base_dir: str, stop: int = 310491,
 
 def stream_drop_late(spark: SparkSession, base_dir: str, delay: str = "0 seconds") -> DataFrame:
     """Closed-window counts in append mode: rows for closed windows are dropped."""
-    q = arrivals.window_counts_dropping_late(arrival_stream(spark, base_dir, max_files=1),
+    q = arrivals.window_counts_dropping_late(arrival_stream(few_parts(spark), base_dir, max_files=1),
                                              delay=delay)
     run = _run_dir(spark, "stream_drop_late", base_dir)
     sink, ckpt = os.path.join(run, "out"), os.path.join(run, "checkpoint")

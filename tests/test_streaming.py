@@ -1,10 +1,12 @@
 import datetime
+import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from cityflow.plans import stream_jobs
+from cityflow.session import output_path
 from cityflow.streaming import arrivals
 
 
@@ -71,3 +73,11 @@ def test_folder_table_streams_like_one_file(spark, data_root, scratch):
         _same(job(spark, scratch), job(spark, f"{data_root}/odd"))
     assert stream_jobs.stream_ranked_batches(spark, scratch).columns
     assert stream_jobs.stream_drop_late(spark, scratch).columns
+
+
+def test_many_batches_keep_their_state_in_few_parts(spark, small_dir):
+    before = set(glob.glob(f"{output_path(spark, 'stream_drop_late', small_dir)}/*"))
+    assert stream_jobs.stream_drop_late(spark, small_dir).count()
+    run, = set(glob.glob(f"{output_path(spark, 'stream_drop_late', small_dir)}/*")) - before
+    parts = [p for p in os.listdir(f"{run}/checkpoint/state/0") if p.isdigit()]
+    assert len(parts) == 4
