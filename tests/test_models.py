@@ -97,6 +97,12 @@ def test_small_league(split):
     assert all(0 <= r[2] <= 1 for r in rows)
 
 
+def test_league_fits_boosted_trees_of_all_folds_together(split):
+    folded = model_jobs._folded(split[0], 3).cache()
+    (name, seen, unseen), = lr.cross_validate(folded, {"boosted_trees": lr.LEAGUE["boosted_trees"]}, 3)
+    assert name == "boosted_trees" and seen > unseen > lr.majority_share(split[0])
+
+
 def test_weakest_feature_goes_first(spark):
     # Made-up rows: the label follows the features with weights 3, 2, 1 and 0.
     rng = np.random.default_rng(4)
